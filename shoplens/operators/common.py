@@ -48,3 +48,11 @@ def with_ordinal(df: DataFrame, order: list[str], name: str = "ordinal", start:
     return out.withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint")).drop(
         "_pid", "_local", "_offset"
     )
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame (a scalar result) to every row of ``df``.
+
+    The one-row side is broadcast and joined on a constant key, so nothing is shuffled.
+    """
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")

@@ -68,3 +68,17 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]
+
+
+def stream_path(spark: SparkSession, base: str, name: str) -> str:
+    """A path the file stream source accepts for table ``name``.
+
+    The stream source lists a folder; a table stored as one file is addressed by a glob
+    that matches only that file.
+    """
+    path = table_path(base, name)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return f"{base.rstrip('/')}/{name}[.]parquet"
+    return path
