@@ -1,18 +1,10 @@
-"""Reference SQL for the jobs of this package, as stand-alone statements over the raw tables.
-
-Each ``<job>.sql`` file beside the job modules states what the job returns in plain SQL over
-tables registered under their own names (shop, seller, category, ...). The statements are
-written for DuckDB and serve as independent checks of the Spark plans.
-"""
+"""Lookup of the reference SQL statements defined in ``reference_sql``."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-_HERE = Path(__file__).resolve().parent
+from shoplens.plans.reference_sql import REFERENCE
 
 
 def reference_sql(name: str) -> str | None:
     """The reference statement of job ``name``, or None when the job has none."""
-    path = _HERE / f"{name}.sql"
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    return REFERENCE.get(name)
