@@ -521,3 +521,127 @@ REFERENCE = {
     "shop_search_category_boost": SHOP_SEARCH_CATEGORY_BOOST_SQL,
     "search_tag_facets": SEARCH_TAG_FACETS_SQL,
 }
+
+
+# -- change log ---------------------------------------------------------------------------------
+FLAT_CTES = f"""
+ce AS (SELECT DISTINCT ON (seq) * FROM change_entry ORDER BY seq),
+ce_rows AS (
+  SELECT seq, executed_at, schema_name, table_name, event_type,
+    unnest(range(1, len(rows) + 1)) AS row_idx, unnest(rows) AS r FROM ce
+),
+ce_img AS (
+  SELECT seq, CAST(row_idx AS INTEGER) AS row_idx, executed_at, schema_name, table_name, event_type,
+    CASE WHEN r.after IS NOT NULL AND len(r.after) > 0 THEN r.after ELSE r.before END AS im,
+    CASE WHEN r.after IS NOT NULL AND len(r.after) > 0 THEN 'after' ELSE 'before' END AS side
+  FROM ce_rows
+),
+flat AS (
+  SELECT *, CASE WHEN regexp_full_match({_trim_space("(list_filter(im, lambda x: x.name = 'id'))[-1].value")}, '[+-]?[0-9]+')
+    THEN TRY_CAST({_trim_space("(list_filter(im, lambda x: x.name = 'id'))[-1].value")} AS BIGINT) END AS id
+  FROM ce_img
+),
+routed AS (
+  SELECT * FROM flat WHERE schema_name = 'shopdb' AND table_name IN ('shop', 'seller', 'category') AND id IS NOT NULL
+)"""
+
+
+def image_text(column: str, image: str = "im") -> str:
+    """The last value listed for ``column`` in an image, or null."""
+    return f"(list_filter({image}, lambda x: x.name = '{column}'))[-1].value"
+
+
+def parse_text(text: str, sql_type: str) -> str:
+    """Image text parsed to ``sql_type`` the way the Spark jobs parse it; null when it does not."""
+    t = _trim_space(text)
+    if sql_type in ("BIGINT", "INTEGER"):
+        return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {sql_type}) END"
+    if sql_type.startswith("DECIMAL"):
+        return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+                f"THEN TRY_CAST({t} AS {sql_type}) END")
+    if sql_type == "TIMESTAMP":
+        return f"try_strptime({t}, '%Y-%m-%d %H:%M:%S')"
+    return text
+
+
+def default_value(sql_type: str) -> str:
+    if sql_type == "VARCHAR":
+        return "''"
+    if sql_type == "TIMESTAMP":
+        return "CAST(NULL AS TIMESTAMP)"
+    return f"CAST(0 AS {sql_type})"
+
+
+SHOP_COLUMNS = [
+    ("id", "BIGINT"), ("created_at", "TIMESTAMP"), ("updated_at", "TIMESTAMP"), ("name", "VARCHAR"),
+    ("remark_score", "DECIMAL(2,1)"), ("price_per_man", "INTEGER"), ("latitude", "DECIMAL(10,6)"),
+    ("longitude", "DECIMAL(10,6)"), ("category_id", "INTEGER"), ("tags", "VARCHAR"), ("start_time", "VARCHAR"),
+    ("end_time", "VARCHAR"), ("address", "VARCHAR"), ("seller_id", "BIGINT"), ("icon_url", "VARCHAR"),
+]
+SELLER_COLUMNS = [
+    ("id", "BIGINT"), ("name", "VARCHAR"), ("created_at", "TIMESTAMP"), ("updated_at", "TIMESTAMP"),
+    ("remark_score", "DECIMAL(2,1)"), ("disabled_flag", "INTEGER"),
+]
+CATEGORY_COLUMNS = [
+    ("id", "INTEGER"), ("created_at", "TIMESTAMP"), ("updated_at", "TIMESTAMP"), ("name", "VARCHAR"),
+    ("icon_url", "VARCHAR"), ("sort", "INTEGER"),
+]
+
+
+def applied_table_cte(table: str, columns: list[tuple[str, str]], name: str) -> str:
+    """CTE ``name``: ``table`` after the latest routed image per id; deletes drop the row."""
+    cols = []
+    for col, typ in columns:
+        if col == "id":
+            cols.append(f"CAST(coalesce(j.id, j._lid) AS {typ}) AS id")
+            continue
+        new = parse_text(image_text(col), typ)
+        cols.append(
+            f"CASE WHEN j._lid IS NULL THEN j.{col} ELSE coalesce({new}, "
+            f"CASE WHEN j.id IS NULL THEN {default_value(typ)} ELSE j.{col} END) END AS {col}"
+        )
+    return f"""
+{name}_latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC, row_idx DESC) AS n
+                 FROM routed WHERE table_name = '{table}') t WHERE n = 1
+),
+{name} AS (
+  SELECT {", ".join(cols)} FROM (
+    SELECT b.*, l.id AS _lid, l.event_type AS _event, l.im FROM {table} b FULL OUTER JOIN {name}_latest l ON l.id = b.id
+  ) j WHERE j._event IS NULL OR j._event <> 'DELETE'
+)"""
+
+
+def _documents(shop: str, category: str, seller: str) -> str:
+    return f"""
+SELECT s.id, s.name, s.tags, CAST(s.latitude AS VARCHAR) || ',' || CAST(s.longitude AS VARCHAR) AS location,
+  CAST(s.remark_score AS DOUBLE) AS remark_score, s.price_per_man, s.category_id, c.name AS category_name, s.seller_id,
+  CAST(e.remark_score AS DOUBLE) AS seller_remark_score, e.disabled_flag AS seller_disabled_flag
+FROM {shop} s JOIN {category} c ON c.id = s.category_id JOIN {seller} e ON e.id = s.seller_id"""
+
+
+AFFECTED_DOCUMENTS_SQL = _with(FLAT_CTES) + f"""
+, docs AS ({_documents("shop", "category", "seller")})
+SELECT * FROM docs d
+WHERE d.seller_id IN (SELECT id FROM routed WHERE table_name = 'seller')
+   OR d.category_id IN (SELECT id FROM routed WHERE table_name = 'category')
+   OR d.id IN (SELECT id FROM routed WHERE table_name = 'shop')"""
+
+_APPLIED = (
+    FLAT_CTES,
+    applied_table_cte("shop", SHOP_COLUMNS, "new_shop"),
+    applied_table_cte("seller", SELLER_COLUMNS, "new_seller"),
+    applied_table_cte("category", CATEGORY_COLUMNS, "new_category"),
+)
+
+APPLY_CHANGE_IMAGES_SQL = _with(*_APPLIED) + "\nSELECT " + ", ".join(c for c, _ in SHOP_COLUMNS) + " FROM new_shop"
+
+REFRESH_SEARCH_DOCUMENTS_SQL = _with(*_APPLIED) + _documents("new_shop", "new_category", "new_seller")
+
+REFERENCE.update({
+    "affected_documents": AFFECTED_DOCUMENTS_SQL,
+    "change_document_sync": AFFECTED_DOCUMENTS_SQL,
+    "apply_change_images": APPLY_CHANGE_IMAGES_SQL,
+    "refresh_search_documents": REFRESH_SEARCH_DOCUMENTS_SQL,
+    "search_request_stream": SHOP_SEARCH_SQL,
+})
