@@ -645,3 +645,45 @@ REFERENCE.update({
     "refresh_search_documents": REFRESH_SEARCH_DOCUMENTS_SQL,
     "search_request_stream": SHOP_SEARCH_SQL,
 })
+
+
+# -- bulk writes ------------------------------------------------------------------------------
+INGEST_SHOPS_SQL = f"""
+WITH subs AS (SELECT *, nullif(concat_ws(',', {_FIELD_CHECKS}), '') AS msg FROM (SELECT DISTINCT * FROM shop_submission) d),
+checked AS (
+  SELECT b.*,
+    CASE WHEN b.seller_id IS NULL OR b.category_id IS NULL THEN NULL
+         WHEN s.id IS NULL THEN 'seller missing' WHEN s.disabled_flag = 1 THEN 'seller disabled'
+         WHEN c.id IS NULL THEN 'category missing' END AS reason,
+    s.name AS seller_name, c.name AS category_name
+  FROM subs b LEFT JOIN seller s ON s.id = b.seller_id LEFT JOIN category c ON c.id = b.category_id
+),
+ok AS (SELECT *, row_number() OVER (ORDER BY submitted_at, submission_id) AS n FROM checked WHERE msg IS NULL AND reason IS NULL)
+SELECT submission_id, (SELECT coalesce(max(id), 0) FROM shop) + n AS id, {_trim_ctrl('name')} AS name, price_per_man,
+  latitude, longitude, category_id, coalesce({_trim_ctrl('tags')}, '') AS tags, {_trim_ctrl('start_time')} AS start_time,
+  {_trim_ctrl('end_time')} AS end_time, {_trim_ctrl('address')} AS address, seller_id, {_trim_ctrl('icon_url')} AS icon_url,
+  CAST(0 AS DECIMAL(2,1)) AS remark_score, seller_name, category_name
+FROM ok"""
+
+INGEST_USERS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT signup_id, submitted_at, {_trim_ctrl('telphone')} AS telphone, {_trim_ctrl('password')} AS password,
+    {_trim_ctrl('nick_name')} AS nick_name, gender FROM signup
+),
+f AS (
+  SELECT *, ({_blank('telphone')} OR {_blank('password')} OR {_blank('nick_name')} OR gender IS NULL) AS blank FROM s
+),
+g AS (
+  SELECT f.*, telphone IN (SELECT telphone FROM app_user) AS taken,
+    CASE WHEN NOT blank THEN row_number() OVER (PARTITION BY CASE WHEN NOT blank THEN telphone END
+                                                ORDER BY submitted_at, signup_id) END AS k
+  FROM f
+),
+e AS (SELECT *, CASE WHEN blank THEN 10005 WHEN taken OR k > 1 THEN 20001 END AS err FROM g),
+ok AS (SELECT *, row_number() OVER (ORDER BY submitted_at, signup_id) AS n FROM e WHERE err IS NULL)
+SELECT signup_id, CAST(NULL AS INTEGER) AS err_code, (SELECT coalesce(max(id), 0) FROM app_user) + n AS id, telphone,
+  to_base64(unhex(md5(password))) AS password, nick_name, gender FROM ok
+UNION ALL
+SELECT signup_id, CAST(err AS INTEGER), NULL, NULL, NULL, NULL, NULL FROM e WHERE err IS NOT NULL"""
+
+REFERENCE.update({"ingest_shops": INGEST_SHOPS_SQL, "ingest_users": INGEST_USERS_SQL})
