@@ -34,13 +34,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names it; a local session without one gets a fresh private folder, so that
-    checkpoints and published tables always have a home.
+    A cluster must name it: every executor and a restarted driver have to see the same
+    checkpoints and published tables, so a machine-local folder would lose them. Only a
+    session with a ``local`` master and no setting gets a fresh private folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
         current = tempfile.mkdtemp(prefix="shoplens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
