@@ -30,9 +30,18 @@ def next_ids(table: DataFrame, rows: DataFrame, order: list[str], key: str = "id
     return attach_row(numbered, top).withColumn(name, F.col("_top") + F.col("_ord")).drop("_top", "_ord")
 
 
-def first_in_group(df: DataFrame, key: Column, order: list[str]) -> Column:
-    """True for the first row of each ``key`` group in ``order``."""
-    return F.row_number().over(Window.partitionBy(key).orderBy(*order)) == 1
+def flag_first(df: DataFrame, key: Column, order: list[str], name: str = "_first") -> DataFrame:
+    """Add ``name``: true for the earliest row in ``order`` of each non-null ``key``, else false.
+
+    The earliest order per key is a grouped minimum, combined before the shuffle, joined
+    back on the key. A key shared by a large share of the rows is then one partial minimum
+    per task rather than one sorted window partition, and rows whose key is null form no
+    group at all. ``order`` must be unique per row.
+    """
+    keyed = df.withColumn("_group", key)
+    firsts = keyed.where(F.col("_group").isNotNull()).groupBy("_group").agg(F.min(F.struct(*order)).alias("_earliest"))
+    j = keyed.join(firsts, "_group", "left")
+    return j.withColumn(name, F.struct(*order).eqNullSafe(F.col("_earliest"))).drop("_group", "_earliest")
 
 
 # -- shops -------------------------------------------------------------------------------------
@@ -194,9 +203,7 @@ def ingest_categories(category: DataFrame, requests: DataFrame, order: list[str]
     blank = is_blank(F.col("name")) | is_blank(F.col("icon_url"))
     existing = category.select(F.col("name").alias("_name")).distinct().withColumn("_taken", F.lit(True))
     j = reqs.join(existing, "_name", "left")
-    valid = ~blank
-    first = F.row_number().over(Window.partitionBy(F.when(valid, F.col("_name"))).orderBy(*order)) == 1
-    j = j.withColumn("_first", F.when(valid, first).otherwise(F.lit(False)))
+    j = flag_first(j, F.when(~blank, F.col("_name")), order)
     err = F.when(blank, F.lit(catalog.ERR_PARAMETER)).when(
         F.col("_taken").isNotNull() | ~F.col("_first"), F.lit(catalog.ERR_NAME_TAKEN)
     )
@@ -222,8 +229,7 @@ def ingest_users(app_user: DataFrame, signups: DataFrame) -> DataFrame:
     phones = app_user.select(F.col("telphone")).distinct().withColumn("_taken", F.lit(True))
     j = s.join(phones, "telphone", "left").withColumn("_blank", blank)
     order = ["submitted_at", "signup_id"]
-    first = F.row_number().over(Window.partitionBy(F.when(~F.col("_blank"), F.col("telphone"))).orderBy(*order)) == 1
-    j = j.withColumn("_first", F.when(~F.col("_blank"), first).otherwise(F.lit(False)))
+    j = flag_first(j, F.when(~F.col("_blank"), F.col("telphone")), order)
     err = F.when(F.col("_blank"), F.lit(catalog.ERR_PARAMETER)).when(
         F.col("_taken").isNotNull() | ~F.col("_first"), F.lit(catalog.ERR_PHONE_TAKEN)
     )
