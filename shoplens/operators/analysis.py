@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import fold
-from shoplens.operators.common import broadcast_if_small
+from shoplens.operators.common import is_small
 
 HAN_RUN = r"^\p{IsHan}+$"
 WORD_CHAR = r"^[a-z0-9]$"
@@ -38,7 +38,7 @@ def resolved_lexicon(lexicon: DataFrame) -> DataFrame:
     """(term, resolved, category_id): the term, what it stands for, and that term's category."""
     lex = lexicon.select("term", "canonical")
     cats = lexicon.select(F.col("term").alias("_resolved"), F.col("category_id").alias("_category"))
-    joined = lex.join(broadcast_if_small(cats), F.coalesce(lex.canonical, lex.term) == F.col("_resolved"), "left")
+    joined = lex.join(cats, F.coalesce(lex.canonical, lex.term) == F.col("_resolved"), "left")
     return joined.select(
         "term",
         F.coalesce("canonical", "term").alias("resolved"),
@@ -46,50 +46,47 @@ def resolved_lexicon(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def max_term_length(lexicon: DataFrame) -> int:
-    """Length of the longest lexicon word, which bounds the substrings worth looking up."""
-    value = lexicon.agg(F.max(F.length("term"))).first()[0]
-    return int(value or 1)
-
-
-def _candidate_array(text: Column, max_len: int) -> Column:
-    n = F.length(text)
-    positions = F.sequence(F.lit(0), n - 1)
-    lengths = F.sequence(F.lit(1), F.lit(max_len))
-    han = F.flatten(
-        F.transform(
-            positions,
-            lambda i: F.transform(
-                lengths,
-                lambda ln: F.struct(
-                    i.alias("pos"), ln.alias("len"), text.substr(i + 1, ln).alias("sub"), F.lit("han").alias("kind")
-                ),
-            ),
-        )
+def max_term_length(lexicon: DataFrame) -> Column:
+    """The length of the longest lexicon word, which bounds the substrings worth looking up.
+
+    It is a scalar subquery: computed once when the plan runs, with no join and no driver
+    round trip while the plan is built.
+    """
+    return lexicon.agg(F.coalesce(F.max(F.length("term")), F.lit(1))).scalar()
+
+
+def _candidate_rows(folded: DataFrame, key: str) -> DataFrame:
+    """(key, pos, len, sub, kind) rows: every word run, and every Han substring up to ``_max_len``.
+
+    Positions and lengths are generated with ``explode``, so the substring and pattern tests
+    are plain expressions inside whole-stage code generation.
+    """
+    text = F.col("_text")
+    at = folded.select(key, "_text", "_max_len", F.explode(F.sequence(F.lit(0), F.length(text) - 1)).alias("pos"))
+    ch = text.substr(F.col("pos") + 1, F.lit(1))
+    prev = text.substr(F.col("pos"), F.lit(1))
+    run = F.regexp_extract(text.substr(F.col("pos") + 1, F.length(text)), WORD_RUN, 0)
+    words = at.where(ch.rlike(WORD_CHAR) & ((F.col("pos") == 0) | ~prev.rlike(WORD_CHAR))).select(
+        key, "pos", F.length(run).alias("len"), run.alias("sub"), F.lit("word").alias("kind")
     )
-    han = F.filter(han, lambda c: (F.length(c["sub"]) == c["len"]) & c["sub"].rlike(HAN_RUN))
-    starts = F.filter(
-        positions,
-        lambda i: text.substr(i + 1, F.lit(1)).rlike(WORD_CHAR) & ((i == 0) | ~text.substr(i, F.lit(1)).rlike(WORD_CHAR)),
+    han_at = at.where(ch.rlike(HAN_RUN)).select(
+        key, "_text", "pos", F.explode(F.sequence(F.lit(1), F.col("_max_len"))).alias("len")
     )
-    words = F.transform(
-        starts,
-        lambda i: F.struct(
-            i.alias("pos"),
-            F.length(F.regexp_extract(text.substr(i + 1, n), WORD_RUN, 0)).alias("len"),
-            F.regexp_extract(text.substr(i + 1, n), WORD_RUN, 0).alias("sub"),
-            F.lit("word").alias("kind"),
-        ),
+    sub = text.substr(F.col("pos") + 1, F.col("len"))
+    han = han_at.select(key, "pos", "len", sub.alias("sub"), F.lit("han").alias("kind")).where(
+        (F.length("sub") == F.col("len")) & ((F.col("len") == 1) | F.col("sub").rlike(HAN_RUN))
     )
-    return F.concat(words, han)
+    return words.unionByName(han)
 
 
 def _gather_candidates(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
     """Per key: every word run, every Han character and every lexicon word found in the text."""
-    max_len = max_term_length(lexicon)
-    lex = broadcast_if_small(resolved_lexicon(lexicon))
+    # The resolved lexicon has one row per lexicon row, so the size check of the lexicon
+    # itself bounds the broadcast side.
+    resolved = resolved_lexicon(lexicon)
+    lex = F.broadcast(resolved) if is_small(lexicon) else resolved
     folded = df.select(F.col(key), fold(F.col(text_col)).alias("_text")).where(F.length("_text") > 0)
-    cands = folded.select(key, F.explode(_candidate_array(F.col("_text"), max_len)).alias("c")).select(key, "c.*")
+    cands = _candidate_rows(folded.withColumn("_max_len", max_term_length(lexicon)), key)
     looked = cands.join(lex, cands["sub"] == lex["term"], "left")
     kept = looked.where((F.col("kind") == "word") | (F.col("len") == 1) | F.col("term").isNotNull())
     item = F.struct(

@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small dimensions it
-    is meant for, and a side that has grown past the limit falls back to a shuffle join.
+    Meant for dimension tables read from storage, whose count is a cheap scan; a side that
+    has grown past the limit falls back to a shuffle join. Frames computed from the data are
+    joined without a hint instead, and adaptive execution broadcasts them once their
+    measured size is under its threshold.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if is_small(df, max_rows):
         return F.broadcast(df)
     return df
 
