@@ -28,17 +28,15 @@ def shop_search_category_boost(spark: SparkSession, base: str) -> DataFrame:
 def search_tag_facets(spark: SparkSession, base: str) -> DataFrame:
     """Top ten tag counts per request over every eligible shop."""
     t = Tables(spark, base)
-    return search.tag_facets(_eligible(t))
+    return search.request_facets(t.search_request, t.shop, t.category, t.seller, t.lexicon)
 
 
 def search_response(spark: SparkSession, base: str) -> DataFrame:
     """One assembled answer per accepted request: hits, categories and tag counts."""
     t = Tables(spark, base)
-    eligible = _eligible(t)
     accepted = relevance.accepted_requests(t.search_request)
-    return search.search_response(
-        accepted, search.top_hits(eligible), search.tag_facets(eligible), t.shop, t.seller, t.category
-    )
+    facets = search.request_facets(t.search_request, t.shop, t.category, t.seller, t.lexicon)
+    return search.search_response(accepted, search.top_hits(_eligible(t)), facets, t.shop, t.seller, t.category)
 
 
 def validate_search_requests(spark: SparkSession, base: str) -> DataFrame:

@@ -108,3 +108,26 @@ def test_search_plan_has_no_python_or_nested_loop(spark):
     assert "EvalPython" not in plan
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     _ = analysis
+
+
+def test_facets_per_signature_equal_facets_per_request(spark):
+    from decimal import Decimal
+
+    shop, seller, category, lex = _tables(spark)
+    far = {"latitude": Decimal("40.000000"), "longitude": Decimal("-3.000000")}
+    reqs = _requests(spark, [
+        {"request_id": 1, "keyword": "面馆"},
+        {"request_id": 2, "keyword": "面馆", **far},
+        {"request_id": 3, "keyword": "面馆", "orderby": 1},
+        {"request_id": 4, "keyword": "面馆", "tags": "wifi"},
+        {"request_id": 5, "keyword": "面馆", "category_id": 2},
+        {"request_id": 6, "keyword": " "},
+    ])
+    per_request = {tuple(r) for r in search.tag_facets(search.eligible_matches(reqs, shop, category, seller, lex)).collect()}
+    per_signature = {tuple(r) for r in search.request_facets(reqs, shop, category, seller, lex).collect()}
+    assert per_signature == per_request
+    by_req = {}
+    for request_id, rank, tag, num in per_signature:
+        by_req.setdefault(request_id, []).append((rank, tag, num))
+    assert sorted(by_req[1]) == sorted(by_req[2]) == sorted(by_req[3])
+    assert 6 not in by_req
