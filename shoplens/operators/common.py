@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import ensure_checkpoint_dir
+
 # Row limit under which a dimension is broadcast; larger sides are joined by shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, cutting its lineage.
+
+    A lost executor then re-reads these rows instead of recomputing them, so values that
+    are not deterministic (sampled range bounds, generated ids) cannot change under a retry.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
     return df.limit(max_rows + 1).count() <= max_rows
@@ -39,9 +51,7 @@ def with_ordinal(df: DataFrame, order: list[str], name: str = "ordinal", start:
     the row counts of the partitions before them. The ranged rows are checkpointed so both
     uses see the same partition boundaries. ``order`` must be unique per row.
     """
-    spark = df.sparkSession
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else ranged
+    ranged = checkpointed(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import schemas
 from shoplens.operators import changes, documents
+from shoplens.operators.common import checkpointed
 from shoplens.session import work_dir
 from shoplens.sources.tables import Tables
 from shoplens.sources.versioned import VersionedTable, touched_buckets, write_table
@@ -64,7 +65,7 @@ def refresh_search_documents(spark: SparkSession, base: str, target: str | None
     new = changes.apply_change_log(t.shop, t.seller, t.category, flat)
     new = {name: write_table(df, f"{root}/base/{name}.parquet") for name, df in new.items()}
     current = table.read()
-    affected = changes.affected_shop_ids(current, new["shop"], flat).checkpoint(eager=True)
+    affected = checkpointed(changes.affected_shop_ids(current, new["shop"], flat))
     touched = touched_buckets(affected, table)
     in_touched = table.read_buckets(touched)
     refreshed = changes.refresh_documents(in_touched, affected, new["shop"], new["category"], new["seller"])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators import changes
+from shoplens.operators.common import checkpointed
 from shoplens.sources.versioned import VersionedTable, touched_buckets
 
 
@@ -33,7 +34,7 @@ def sync_batch(
             bad = changes.quarantined_changes(flat).withColumn("batch", F.lit(batch_id))
             bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine)
             current = docs.read()
-            affected = changes.affected_shop_ids(current, shop, flat).checkpoint(eager=True)
+            affected = checkpointed(changes.affected_shop_ids(current, shop, flat))
             touched = touched_buckets(affected, docs)
             rows = changes.refresh_documents(docs.read_buckets(touched), affected, shop, category, seller)
             docs.replace_buckets(rows, touched, batch=batch_id)
