@@ -81,7 +81,7 @@ def _fit_als(spark: SparkSession, base: str, model_path: str | None = None) -> t
     valid, _ = R.split_ratings(Tables(spark, base).behavior)
     model, train, test = R.train_als(valid)
     path = model_path or work_dir(spark, "als_model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return path, R.evaluate_als(model, train, test)
 
 
@@ -114,7 +114,7 @@ def _fit_click_model(spark: SparkSession, base: str, model_path: str | None = No
     scale = R.rating_range(kept)
     model, train, test = R.train_click_model(R.encode_click_features(kept, scale))
     path = model_path or work_dir(spark, "click_model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return path, R.evaluate_click_model(model, train, test), scale
 
 
