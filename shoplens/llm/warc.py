@@ -66,13 +66,17 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_from: int =
     repeated = (
         sized.where(F.col("size") >= revisit_from).groupBy("digest")
         .agg(F.max("page_id").alias("first_id"), F.min("page_id").alias("last_id")).where("first_id <> last_id")
-        .select("digest", "first_id")
     )
-    captures = one.withColumn("digest", base32_sha1(F.col("html"))).join(repeated, "digest", "left")
+    # Found by digest on small rows, then joined by page_id, as the pages themselves are dealt out.
+    revisits = (
+        sized.where(F.col("size") >= revisit_from).join(repeated, "digest").where("page_id <> first_id")
+        .groupBy("page_id").agg(F.max(F.struct("digest", "first_id")).alias("r")).select("page_id", "r.first_id")
+    )
+    captures = one.join(revisits, "page_id", "left").withColumn("digest", base32_sha1(F.col("html")))
     page_id, digest = F.col("page_id"), F.concat(F.lit("sha1:"), F.col("digest"))
     # A line break in a URL would end its header.
     uri = F.coalesce(F.regexp_replace("url", r"[\r\n]+", "%0A"), F.concat(F.lit("urn:page:"), page_id.cast("string")))
-    revisit = F.coalesce(F.col("first_id") != page_id, F.lit(False))
+    revisit = F.col("first_id").isNotNull()
     own = record_uri("response", page_id)
     common = [("WARC-Date", F.lit(date)), ("WARC-Target-URI", uri)]
     answer = F.concat(
@@ -165,8 +169,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: ``request``, ``response`` and ``metadata`` around ``capture_id``.
 
-    Records meet through the response that they are concurrent to. A capture that lacks one
-    of the three has null there; a record that was archived twice counts once.
+    Records meet through the response that they are concurrent to. Where a capture lacks one
+    of the three, its fields are null; a record that was archived twice counts once.
     """
     main = F.col("record_type").isin("response", "revisit")
 
@@ -185,9 +189,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     return flat.select(
         "capture_id",
-        F.when(F.col("request_id").isNotNull(), F.struct(
-            F.col("request_id").alias("record_id"), F.col("request_uri").alias("target_uri"))).alias("request"),
-        F.when(F.col("record_type").isNotNull(), F.struct(*answer)).alias("response"),
-        F.when(F.col("metadata_id").isNotNull(), F.struct(
-            F.col("metadata_id").alias("record_id"), F.map_from_entries("fields").alias("fields"))).alias("metadata"),
+        F.struct(F.col("request_id").alias("record_id"), F.col("request_uri").alias("target_uri")).alias("request"),
+        F.struct(*answer).alias("response"),
+        F.struct(F.col("metadata_id").alias("record_id"), F.map_from_entries("fields").alias("fields")).alias("metadata"),
     )
