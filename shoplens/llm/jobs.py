@@ -82,7 +82,7 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page and assemble the captures from the archives."""
     archives = work_dir(spark, "warc")
     warc.write_archives(table(spark, folder, "pages"), archives, CAPTURE_DATE)
-    captures = warc.assemble_captures(warc.read_records(spark, archives))
+    captures = warc.assemble_captures(warc.read_records(spark, archives).drop("payload"))
     rows = captures.select(
         "capture_id",
         F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),

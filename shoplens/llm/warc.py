@@ -170,7 +170,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: ``request``, ``response`` and ``metadata`` around ``capture_id``.
 
     Records meet through the response that they are concurrent to. Where a capture lacks one
-    of the three, its fields are null; a record that was archived twice counts once.
+    of the three, its fields are null; a record that was archived twice counts once. Without a
+    column ``payload`` in ``records``, the response has none and no payload is shuffled.
     """
     main = F.col("record_type").isin("response", "revisit")
 
@@ -180,6 +181,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     grouped = records.withColumn("capture_id", F.when(main, F.col("record_id")).otherwise(F.col("concurrent_to")))
     request, metadata = F.col("record_type") == "request", F.col("record_type") == "metadata"
     answer = ["record_type", "refers_to", "target_uri", "date", "payload_bytes", "payload_digest", "payload"]
+    answer = [name for name in answer if name in records.columns]
     flat = grouped.groupBy("capture_id").agg(
         F.max(F.when(request, F.col("record_id"))).alias("request_id"),
         F.max(F.when(request, F.col("target_uri"))).alias("request_uri"),
