@@ -8,6 +8,7 @@ WARC-Concurrent-To, and reading joins the three through that identifier.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -101,14 +102,19 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_from: int =
         ], F.coalesce(F.concat(F.lit("page-id: "), page_id.cast("string"), F.lit("\r\n")), F.lit(""))),
     )
     per_file = max(1, int(FILE_BYTES / max(1.0, mean)))
-    # Text lines that end as records do make each file a plain WARC archive.
+    # Text lines that end as records do make each file a compressed WARC archive.
     captures.select(F.explode(records)).write.option("lineSep", "\r\n\r\n").option(
         "maxRecordsPerFile", 3 * per_file
-    ).text(folder)
+    ).option("compression", "gzip").text(folder)
 
 
 def parse_records(content: bytes) -> Iterator[tuple]:
-    """The records of one archive as rows of RECORD_SCHEMA; payload digests are computed anew."""
+    """The records of one archive, compressed or not, as rows of RECORD_SCHEMA.
+
+    Payload digests are computed anew.
+    """
+    if content.startswith(b"\x1f\x8b"):
+        content = gzip.decompress(content)
     at = 0
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)
