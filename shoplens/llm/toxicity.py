@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from shoplens.llm.arrow import add_columns, text_buffer
 from shoplens.llm.stopwords import STOP_WORDS
 from shoplens.llm.words import SPREAD, eight_bytes, first_bytes, word_hashes, word_spans
+from shoplens.operators.common import checkpointed
 
 BUCKETS = 1 << 17
 PREFIXES = (3, 4, 5, 6, 8)
@@ -210,17 +211,20 @@ def fit_toxicity(
     """
     # One label per document: a repeated key neither repeats rows nor depends on their order.
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # Ids are drawn first, so that only the drawn texts travel.
     known = (
-        docs.select("doc_id", "text")
-        .where((F.crc32(F.col("doc_id").cast("string")) % 5 != 0) & (F.length("text") <= longest))
-        .join(marks, "doc_id")
+        docs.where((F.crc32(F.col("doc_id").cast("string")) % 5 != 0) & (F.length("text") <= longest))
+        .select("doc_id").join(marks, "doc_id")
     )
+    known = checkpointed(known)
     counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return None
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     share = F.when(F.col("toxic") == 1, per_class / counts[1]).otherwise(per_class / counts[0])
-    rows = known.where(draw < share).select("text", "toxic", F.xxhash64("doc_id").alias("place")).toArrow()
+    drawn_ids = F.broadcast(known.where(draw < share).distinct())
+    rows = docs.where(F.length("text") <= longest).select("doc_id", "text").join(drawn_ids, "doc_id")
+    rows = rows.select("text", "toxic", F.xxhash64("doc_id").alias("place")).toArrow()
     rows = rows.sort_by("place")
     toxic = rows["toxic"].to_numpy().astype(np.int64)
     drawn = np.bincount(toxic, minlength=2)
