@@ -56,6 +56,7 @@ class BytePairEncoder:
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.token_bytes = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
+        self.pieces = [self.token_bytes.get(i, b"") for i in range(max(self.token_bytes) + 1)]
         self.byte_ids = np.array([vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])], np.int32)
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
         self.width = max(self.token_bytes) + 2
@@ -89,8 +90,8 @@ class BytePairEncoder:
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where((self.pair_keys[at] == keys) & (left >= 0) & (right >= 0), self.pair_ranks[at], NO_PAIR)
 
-    def merge_shared(self, words: list[bytes], leaves: int) -> list[np.ndarray]:
-        """Token ids of words of at most ``leaves`` bytes; ``leaves`` is a power of two."""
+    def merge_shared(self, words: list[bytes], leaves: int) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids, end to end, and their number for words of at most ``leaves`` bytes; ``leaves`` is a power of two."""
         n = len(words)
         raw = np.frombuffer(b"".join(w.ljust(leaves, b"\0") for w in words), np.uint8).reshape(n, leaves)
         sizes = np.fromiter(map(len, words), np.int64, n)
@@ -133,7 +134,8 @@ class BytePairEncoder:
                     node = node >> 1
                     tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
             rows = rows[tree[rows, 1] != NO_PAIR]
-        return [row[row >= 0] for row in ids[:, :leaves]]
+        used = ids[:, :leaves] >= 0
+        return ids[:, :leaves][used], used.sum(1)
 
     def merge_long(self, word: bytes) -> np.ndarray:
         """Token ids of one word of any length."""
@@ -183,26 +185,32 @@ class BytePairEncoder:
             self._pairs = dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist()))
         return self._pairs
 
-    def merge(self, words: list[str]) -> list[np.ndarray]:
-        """The token ids of each pre-token, in order."""
-        out: list[np.ndarray] = [None] * len(words)  # type: ignore[list-item]
-        by_leaves: dict[int, list[int]] = {}
-        raw = [word.encode() for word in words]
-        for k, (word, data) in enumerate(zip(words, raw)):
-            if word in self.special:
-                out[k] = np.array([self.special[word]])
-            elif len(data) > SHARED_BYTES:
-                out[k] = self.merge_long(data)
+    def merge(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The pre-tokens in a new order, the number of tokens of each, and all ids end to end."""
+        by_leaves: dict[int, list[str]] = {}
+        order: list[str] = []
+        sizes: list[np.ndarray] = []
+        ids: list[np.ndarray] = []
+        for word in words:
+                size = len(word) if word.isascii() else len(word.encode())
+            if word in self.special or size > SHARED_BYTES:
+                found = np.array([self.special[word]]) if word in self.special else self.merge_long(word.encode())
+                order.append(word)
+                sizes.append(np.array([len(found)]))
+                ids.append(found)
             else:
-                by_leaves.setdefault(1 << max(1, (len(data) - 1).bit_length()), []).append(k)
-        for leaves, places in by_leaves.items():
+                by_leaves.setdefault(1 << max(1, (size - 1).bit_length()), []).append(word)
+        for leaves, alike in by_leaves.items():
             # So many rows at a time that the arrays stay near the processor.
             step = max(1, (1 << 16) // leaves)
-            for start in range(0, len(places), step):
-                part = places[start : start + step]
-                for k, ids in zip(part, self.merge_shared([raw[k] for k in part], leaves)):
-                    out[k] = ids
-        return out
+            for start in range(0, len(alike), step):
+                part = alike[start : start + step]
+                found, lengths = self.merge_shared([word.encode() for word in part], leaves)
+                order.extend(part)
+                sizes.append(lengths)
+                ids.append(found)
+        none = np.zeros(0, np.int64)
+        return order, np.concatenate([none, *sizes]), np.concatenate([none, *ids])
 
     def learn(self, pieces: list[list[str]]) -> None:
         """Merge the pre-tokens that this worker has not met yet and remember them."""
@@ -210,12 +218,11 @@ class BytePairEncoder:
             self._forget()
         new = list(set(chain.from_iterable(pieces)).difference(self.memo))
         if new:
-            made = self.merge(new)
-            lengths = np.fromiter(map(len, made), np.int64, len(made))
+            new, lengths, made = self.merge(new)
             self.memo.update(zip(new, range(len(self.memo), len(self.memo) + len(new))))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, *made]).astype(np.int32)
+            self.ids = np.concatenate([self.ids, made.astype(np.int32)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of ``texts`` end to end, and the offsets of each text in them."""
@@ -229,9 +236,10 @@ class BytePairEncoder:
         ids = self.ids[np.repeat(self.starts[words] - (ends - lengths), lengths) + np.arange(total)]
         return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
-        return b"".join([self.token_bytes.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        known = ids[(ids >= 0) & (ids < len(self.pieces))]
+        return b"".join(map(self.pieces.__getitem__, known.tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -275,10 +283,12 @@ def bpe_decode(df: DataFrame, path: str | None = None, ids: str = "token_ids") -
     def run(batches):
         encoder = load_encoder(file)
         for batch in batches:
-            # Some hundred rows at a time keep the lists of Python numbers small.
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [encoder.decode(row or ()) for row in part.column(ids).to_pylist()]
+                lists = part.column(ids)
+                flat = lists.flatten().fill_null(-1).to_numpy()
+                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+                texts = [encoder.decode(row) for row in np.split(flat, ends[:-1])]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"]
                 )

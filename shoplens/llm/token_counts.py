@@ -28,8 +28,9 @@ def whole_tokens(encoder: BytePairEncoder) -> set[str]:
             continue
         if encoder.split(text) == [text]:
             texts[text] = i
-    merged = encoder.merge(list(texts))
-    return {text for (text, i), ids in zip(texts.items(), merged) if ids.tolist() == [i]}
+    order, sizes, ids = encoder.merge(list(texts))
+    first = ids[np.cumsum(sizes) - sizes].tolist()
+    return {text for text, size, i in zip(order, sizes.tolist(), first) if size == 1 and i == texts[text]}
 
 
 class TokenCounter:
@@ -45,7 +46,8 @@ class TokenCounter:
         if len(self.known) > len(self.whole) + MEMO_SIZE:
             self.known = dict(self.whole)
         rest = list(set(chain.from_iterable(pieces)).difference(self.known))
-        self.known.update(zip(rest, map(len, self.encoder.merge(rest))))
+        order, sizes, _ = self.encoder.merge(rest)
+        self.known.update(zip(order, sizes.tolist()))
         return [sum(map(self.known.__getitem__, words)) for words in pieces]
 
 
