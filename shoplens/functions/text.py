@@ -10,8 +10,9 @@ FULLWIDTH_FORMS = "".join(chr(c) for c in range(0xFF01, 0xFF5F))
 ASCII_FORMS = "".join(chr(c) for c in range(0x21, 0x7F))
 
 # Leading and trailing characters U+0000 to U+0020: what the service strips from every string.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_SPACE_EDGES = r"(?U)^\s+|\s+$"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_SPACE_EDGES = r"(?U)^\s+|\s+\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -32,8 +33,8 @@ def is_blank(col: Column) -> Column:
 
 
 def fold(col: Column) -> Column:
-    """Analysis folding: trim, map full-width ASCII forms to ASCII, then lower case."""
-    return F.lower(F.translate(trim_control(col), FULLWIDTH_FORMS, ASCII_FORMS))
+    """Analysis folding: trim all white space, map full-width ASCII forms to ASCII, then lower case."""
+    return F.lower(F.translate(trim_space(trim_control(col)), FULLWIDTH_FORMS, ASCII_FORMS))
 
 
 def legacy_digest(col: Column) -> Column:
@@ -56,9 +57,13 @@ def parse_decimal(text: Column, to: str) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(to))
 
 
-def parse_timestamp(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Wall-clock timestamp without time zone, or null when the text does not parse."""
-    return F.try_to_timestamp(trim_space(text), F.lit(fmt)).cast("timestamp_ntz")
+def parse_timestamp(text: Column) -> Column:
+    """Wall-clock timestamp from ``yyyy-MM-dd HH:mm:ss``, or null when the text is none.
+
+    No session time zone takes part, so hours that daylight saving skips are kept.
+    """
+    t = trim_space(text)
+    return F.when(t.rlike(TIMESTAMP_TEXT), t.try_cast("timestamp_ntz"))
 
 
 def unpack_ids(text: Column) -> Column:

@@ -24,8 +24,8 @@ from shoplens.functions.text import fold
 from shoplens.operators.common import is_small
 
 HAN_RUN = r"^\p{IsHan}+$"
-WORD_CHAR = r"^[a-z0-9]$"
-WORD_RUN = r"^[a-z0-9]+"
+WORD_CHAR = r"^[\p{IsLatin}0-9]$"
+WORD_RUN = r"^[\p{IsLatin}0-9]+"
 TAG_TOKEN = r"(?U)\S+"
 
 BM25_K1 = 1.2

@@ -115,7 +115,7 @@ def apply_images(table: DataFrame, schema: T.StructType, latest: DataFrame, key:
     for f in schema.fields:
         old_v = F.col(f"_old_{f.name}")
         if f.name == key:
-            cols.append(F.coalesce(old_v, F.col("_key").cast(f.dataType)).alias(f.name))
+            cols.append(F.coalesce(old_v, F.col("_key").try_cast(f.dataType)).alias(f.name))
             continue
         new_v = image_value(f.dataType, f.name)
         fallback = F.when(is_new, column_default(f.dataType)).otherwise(old_v)
@@ -145,7 +145,7 @@ def affected_shop_ids(docs: DataFrame, shop: DataFrame, flat: DataFrame) -> Data
     """
     shops_k = changed_keys(flat, "shop")
     sellers_k = changed_keys(flat, "seller").withColumnRenamed("id", "seller_id")
-    cats_k = changed_keys(flat, "category").select(F.col("id").cast("int").alias("category_id"))
+    cats_k = changed_keys(flat, "category").select(F.col("id").cast("bigint").alias("category_id"))
 
     def touched(frame: DataFrame) -> DataFrame:
         return (

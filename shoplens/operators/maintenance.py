@@ -226,8 +226,10 @@ def ingest_users(app_user: DataFrame, signups: DataFrame) -> DataFrame:
         "gender",
     )
     blank = is_blank(F.col("telphone")) | is_blank(F.col("password")) | is_blank(F.col("nick_name")) | F.col("gender").isNull()
+    # Digested before anything else: numbering the rows writes them to the checkpoint folder.
+    s = s.withColumn("_blank", blank).withColumn("password", legacy_digest(F.col("password")))
     phones = app_user.select(F.col("telphone")).distinct().withColumn("_taken", F.lit(True))
-    j = s.join(phones, "telphone", "left").withColumn("_blank", blank)
+    j = s.join(phones, "telphone", "left")
     order = ["submitted_at", "signup_id"]
     j = flag_first(j, F.when(~F.col("_blank"), F.col("telphone")), order)
     err = F.when(F.col("_blank"), F.lit(catalog.ERR_PARAMETER)).when(
@@ -236,7 +238,7 @@ def ingest_users(app_user: DataFrame, signups: DataFrame) -> DataFrame:
     j = j.withColumn("err_code", err.cast("int"))
     ok = next_ids(app_user, j.where(F.col("err_code").isNull()), order)
     accepted = ok.select(
-        "signup_id", "err_code", "id", "telphone", legacy_digest(F.col("password")).alias("password"), "nick_name", "gender"
+        "signup_id", "err_code", "id", "telphone", "password", "nick_name", "gender"
     )
     rejected = j.where(F.col("err_code").isNotNull()).select(
         "signup_id", "err_code", F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("string").alias("telphone"),

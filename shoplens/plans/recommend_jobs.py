@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators import recommend as R
+from shoplens.operators.common import checkpointed
 from shoplens.session import work_dir
 from shoplens.sources.tables import Tables
 from shoplens.sources.versioned import write_table
@@ -69,7 +70,11 @@ def feature_file_roundtrip(spark: SparkSession, base: str, target: str | None =
 def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
     """Twelve comma-separated doubles per line to (features, label); bad lines fail the read."""
     rows = spark.read.schema(FEATURE_FILE_SCHEMA).option("mode", "FAILFAST").csv(path)
-    return rows.select(F.array(*[F.col(f"c{i}") for i in range(11)]).alias("features"), F.col("c11").alias("label"))
+
+    def number(i: int) -> Column:
+        return F.when(F.col(f"c{i}").isNull(), F.raise_error(F.lit(f"field {i + 1} is no number")).cast("double")).otherwise(F.col(f"c{i}"))
+
+    return rows.select(F.array(*[number(i) for i in range(11)]).alias("features"), number(11).alias("label"))
 
 
 def distinct_rating_users(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
@@ -92,10 +97,13 @@ def als_recall_train(spark: SparkSession, base: str, model_path: str | None = No
 
 
 def als_recall_predict(spark: SparkSession, base: str, model_path: str | None = None, target: str | None = None) -> DataFrame:
-    """Top 20 shops per user from the saved model, upserted into a new recommend table."""
-    path, _ = _fit_als(spark, base, model_path)
-    model = ALSModel.load(path)
-    recall = R.recall_for_all(model)
+    """Top 20 shops per user from the saved model, upserted into a new recommend table.
+
+    ``model_path`` is a model saved by ``als_recall_train``; without it one is trained first.
+    """
+    model = ALSModel.load(model_path or _fit_als(spark, base)[0])
+    # Stored once: the lists are written and returned from the same rows.
+    recall = checkpointed(R.recall_for_all(model))
     target = target or work_dir(spark, "recommend")
     updated = R.upsert_lists(Tables(spark, base).recommend, R.pack_recall(recall))
     write_table(updated, f"{target}/recommend.parquet")
@@ -103,24 +111,26 @@ def als_recall_predict(spark: SparkSession, base: str, model_path: str | None =
 
 
 def als_recall_for_chosen_users(spark: SparkSession, base: str, n: int = 5, model_path: str | None = None) -> DataFrame:
-    """Top 20 shops for the first ``n`` rating users, from the saved model."""
-    path, _ = _fit_als(spark, base, model_path)
-    model = ALSModel.load(path)
+    """Top 20 shops for the first ``n`` rating users, from the saved model.
+
+    ``model_path`` is a model saved by ``als_recall_train``; without it one is trained first.
+    """
+    model = ALSModel.load(model_path or _fit_als(spark, base)[0])
     return R.recall_for_users(model, distinct_rating_users(spark, base, n))
 
 
-def _fit_click_model(spark: SparkSession, base: str, model_path: str | None = None) -> tuple[str, DataFrame, DataFrame]:
+def _fit_click_model(spark: SparkSession, base: str, model_path: str | None = None) -> tuple[str, DataFrame]:
     kept, _ = R.split_click_samples(Tables(spark, base).click_sample)
     scale = R.rating_range(kept)
     model, train, test = R.train_click_model(R.encode_click_features(kept, scale))
     path = model_path or work_dir(spark, "click_model")
     model.write().save(path)
-    return path, R.evaluate_click_model(model, train, test), scale
+    return path, R.evaluate_click_model(model, train, test)
 
 
 def click_model_train(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Fit and save the click model; one row of held-out accuracy figures."""
-    _, metrics, _ = _fit_click_model(spark, base, model_path)
+    _, metrics = _fit_click_model(spark, base, model_path)
     return metrics
 
 
@@ -136,10 +146,13 @@ def _candidates(t: Tables, scale: DataFrame) -> DataFrame:
 
 
 def recommend_for_users(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
-    """Recalled candidates per user ranked by the saved click model's probability."""
+    """Recalled candidates per user ranked by the saved click model's probability.
+
+    ``model_path`` is a model saved by ``click_model_train``; without it one is trained first.
+    """
     t = Tables(spark, base)
-    path, _, scale = _fit_click_model(spark, base, model_path)
-    model = LogisticRegressionModel.load(path)
+    model = LogisticRegressionModel.load(model_path or _fit_click_model(spark, base)[0])
+    scale = R.rating_range(R.split_click_samples(t.click_sample)[0])
     return R.rank_candidates(R.score_with_model(_candidates(t, scale), model))
 
 

@@ -11,6 +11,7 @@ also records the last applied batch, which makes replaying a batch harmless.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +102,8 @@ class VersionedTable:
 
     # -- writing ----------------------------------------------------------------------------
     def _write_buckets(self, rows: DataFrame, version: int, cluster: bool) -> dict[str, str]:
-        folder = f"data/v{version:08d}"
+        # A name of its own for every attempt: what a failed one left behind is in no one's way.
+        folder = f"data/v{version:08d}-{uuid.uuid4().hex}"
         out = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of())
         # A refresh touches few rows: one task per bucket keeps files few. A full write keeps
         # its partitioning and sorts by bucket, so no single task receives a whole bucket.

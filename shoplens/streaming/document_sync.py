@@ -18,25 +18,28 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.operators import changes
 from shoplens.operators.common import checkpointed
+from shoplens.sources.tables import Tables
 from shoplens.sources.versioned import VersionedTable, touched_buckets
 
 
 def sync_batch(
-    docs: VersionedTable, shop: DataFrame, category: DataFrame, seller: DataFrame, quarantine: str
+    docs: VersionedTable, base: str, quarantine: str
 ) -> Callable[[DataFrame, int], None]:
-    """The foreachBatch function that applies one batch of change entries."""
+    """The foreachBatch function that applies one batch, with the catalogue tables under ``base``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= docs.last_batch():
             return
+        # Opened anew, so that every batch sees the catalogue as it stands.
+        t = Tables(docs.spark, base)
         flat = changes.flatten_changes(batch).persist()
         try:
             bad = changes.quarantined_changes(flat).withColumn("batch", F.lit(batch_id))
             bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine)
             current = docs.read()
-            affected = checkpointed(changes.affected_shop_ids(current, shop, flat))
+            affected = checkpointed(changes.affected_shop_ids(current, t.shop, flat))
             touched = touched_buckets(affected, docs)
-            rows = changes.refresh_documents(docs.read_buckets(touched), affected, shop, category, seller)
+            rows = changes.refresh_documents(docs.read_buckets(touched), affected, t.shop, t.category, t.seller)
             docs.replace_buckets(rows, touched, batch=batch_id)
         finally:
             flat.unpersist()
@@ -47,9 +50,7 @@ def sync_batch(
 def start_document_sync(
     spark: SparkSession,
     change_path: str,
-    shop: DataFrame,
-    category: DataFrame,
-    seller: DataFrame,
+    base: str,
     target: str,
     available_now: bool = True,
 ):
@@ -60,7 +61,7 @@ def start_document_sync(
     """
     docs = VersionedTable(spark, f"{target}/documents", schemas.SEARCH_DOCUMENT)
     stream = spark.readStream.schema(schemas.CHANGE_ENTRY).option("maxFilesPerTrigger", 1).parquet(change_path)
-    writer = stream.writeStream.foreachBatch(sync_batch(docs, shop, category, seller, f"{target}/quarantine")).option(
+    writer = stream.writeStream.foreachBatch(sync_batch(docs, base, f"{target}/quarantine")).option(
         "checkpointLocation", f"{target}/checkpoint"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="100 milliseconds")

@@ -1,15 +1,18 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.plans import change_jobs
 from shoplens.sources.tables import Tables
-from shoplens.streaming import document_sync
+from shoplens.sources.versioned import VersionedTable
+from shoplens.streaming import document_sync, request_stream
 from tests import compare
 
 
-def _sync(spark, t, log_dir, target):
-    query, docs = document_sync.start_document_sync(spark, log_dir, t.shop, t.category, t.seller, target)
+def _sync(spark, base, log_dir, target):
+    query, docs = document_sync.start_document_sync(spark, log_dir, base, target)
     query.awaitTermination()
     return compare.row_multiset(docs.read().collect())
 
@@ -21,13 +24,38 @@ def test_sync_survives_a_restart_and_replay_changes_nothing(spark, data_root, sc
 
     whole_log = f"{scratch}/whole"
     log.coalesce(1).write.parquet(whole_log)
-    whole = _sync(spark, t, whole_log, f"{scratch}/one_pass")
+    whole = _sync(spark, base, whole_log, f"{scratch}/one_pass")
     assert whole == compare.row_multiset(change_jobs.affected_documents(spark, base).collect())
 
     # The log arrives in two parts; the stream is stopped after the first and resumed.
     growing, target = f"{scratch}/growing", f"{scratch}/resumed"
     log.where(F.col("seq") % 2 == 0).coalesce(1).write.parquet(growing)
-    _sync(spark, t, growing, target)
+    _sync(spark, base, growing, target)
     log.where(F.col("seq") % 2 == 1).coalesce(1).write.mode("append").parquet(growing)
-    assert _sync(spark, t, growing, target) == whole
-    assert _sync(spark, t, growing, target) == whole
+    assert _sync(spark, base, growing, target) == whole
+    assert _sync(spark, base, growing, target) == whole
+
+
+def test_requests_are_answered_after_a_batch_without_rejects(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    asked = Tables(spark, base).search_request.dropDuplicates(["request_id"])
+    good = asked.where("longitude is not null and latitude is not null and trim(keyword) <> ''").limit(6)
+    log, target = f"{scratch}/requests", f"{scratch}/answers"
+    seen = 0
+    # Accepted requests alone, then rejected ones alone, then both.
+    for part in (good, asked.where("longitude is null").limit(2), asked.limit(12)):
+        part.coalesce(1).write.mode("append").parquet(log)
+        request_stream.start_request_stream(spark, log, base, target).awaitTermination()
+        answers = request_stream.read_answers(spark, target)
+        assert answers.count() == answers.dropDuplicates(["request_id", "rank"]).count() >= seen
+        seen = answers.count()
+
+
+def test_a_write_that_failed_does_not_block_the_next(spark, scratch, monkeypatch):
+    table = VersionedTable(spark, f"{scratch}/table", T.StructType([T.StructField("id", T.LongType())]))
+    with monkeypatch.context() as broken:
+        broken.setattr(table, "_publish", lambda manifest: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.replace_all(spark.range(5))
+    table.replace_all(spark.range(7))
+    assert table.read().count() == 7
