@@ -119,7 +119,10 @@ def train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, steps: int =
     thresholds are chosen.
     """
     rng = np.random.default_rng(seed)
-    buckets, rows = word_buckets(pa.array(texts, pa.string()))
+    # Some texts at a time keep the temporary arrays of the hashing small.
+    parts = [word_buckets(pa.array(texts[k : k + 200], pa.string())) for k in range(0, len(texts), 200)]
+    buckets = np.concatenate([part for part, _ in parts])
+    rows = np.cumsum(np.concatenate([[0], *(np.diff(part) for _, part in parts)]))
     model = ToxicityModel(
         rng.normal(0, 0.1, (BUCKETS, EMBEDDING)).astype(np.float32),
         [rng.normal(0, 0.4, (w, EMBEDDING, FILTERS)).astype(np.float32) for w in WIDTHS],
@@ -130,8 +133,8 @@ def train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, steps: int =
     model.embedding[0] = 0
     order = rng.permutation(len(texts))
     held, learn = order[: len(texts) // 4], order[len(texts) // 4 :]
-    parts = [model.embedding, *model.filters, model.bias, model.weights]
-    square = [np.full(p.shape, 1e-6, np.float32) for p in parts]
+    learned = [model.embedding, *model.filters, model.bias, model.weights]
+    square = [np.full(p.shape, 1e-6, np.float32) for p in learned]
     offset_square = 1e-6
     for _ in range(steps):
         batch = rng.choice(learn, min(32, len(learn)), replace=False)
@@ -165,7 +168,7 @@ def train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, steps: int =
         # Steps shrink with the squared gradients that a weight has seen.
         square[0][touched] += spread**2
         model.embedding[touched] -= 0.05 * spread / np.sqrt(square[0][touched])
-        for part, seen, grad in zip(parts[1:], square[1:], [*grads, back.sum(0), error @ pooled]):
+        for part, seen, grad in zip(learned[1:], square[1:], [*grads, back.sum(0), error @ pooled]):
             seen += grad**2
             part -= 0.05 * grad / np.sqrt(seen)
         offset_square += float(error.sum()) ** 2
