@@ -45,6 +45,13 @@ def category_listing(category: DataFrame) -> DataFrame:
     return category.select(F.row_number().over(w).cast("int").alias("pos"), "id", "name", "icon_url", "sort")
 
 
+def category_page(category: DataFrame, page: int = 1, size: int = 20) -> DataFrame:
+    """One page of categories in display order with page totals."""
+    ordered = category.select("id", "name", "icon_url", "sort", (-F.col("sort").cast("bigint")).alias("_place"))
+    paged = paginate(ordered, ["_place", "id"], page, size)
+    return paged.select("pos", "id", "name", "icon_url", "sort", "total_rows", "total_pages")
+
+
 def paginate(df: DataFrame, order: list[str], page: int = 1, size: int = 20) -> DataFrame:
     """Rows ``(page-1)*size+1 .. page*size`` in ``order`` with pos, total_rows and total_pages.
 

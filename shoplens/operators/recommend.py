@@ -86,7 +86,11 @@ def train_als(ratings: DataFrame, config: AlsConfig = AlsConfig()) -> tuple[ALSM
 
 
 def evaluate_als(model: ALSModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """One row: n_train, n_test, n_scored, rmse, and the rmse of predicting the training mean."""
+    """One row: n_train, n_test, n_scored, and three root mean squared errors.
+
+    ``rmse`` is that of the test rows, ``baseline_rmse`` that of predicting the training mean
+    for them, and ``fit_rmse`` that of the training rows.
+    """
     scored = model.transform(test)  # cold-start rows are dropped, so these are the scored rows
     mean = train.agg(F.avg(F.col("rating").cast("double")).alias("_mean"))
     err = attach_row(scored, mean)
@@ -96,7 +100,10 @@ def evaluate_als(model: ALSModel, train: DataFrame, test: DataFrame) -> DataFram
         F.sqrt(F.avg(F.pow(F.col("_mean") - F.col("rating"), 2))).alias("baseline_rmse"),
     )
     counts = attach_row(train.agg(F.count(F.lit(1)).alias("n_train")), test.agg(F.count(F.lit(1)).alias("n_test")))
-    return attach_row(counts, metrics).select("n_train", "n_test", "n_scored", "rmse", "baseline_rmse")
+    fit = model.transform(train).agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("fit_rmse"))
+    return attach_row(attach_row(counts, metrics), fit).select(
+        "n_train", "n_test", "n_scored", "rmse", "baseline_rmse", "fit_rmse"
+    )
 
 
 def recall_lists(recommendations: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ def seller_admin_page(spark: SparkSession, base: str, page: int = 1, size: int =
     return catalog.seller_page(Tables(spark, base).seller, page, size)
 
 
+def category_admin_page(spark: SparkSession, base: str, page: int = 1, size: int = 20) -> DataFrame:
+    """One page of the admin category listing."""
+    return catalog.category_page(Tables(spark, base).category, page, size)
+
+
 def enrich_shops(spark: SparkSession, base: str) -> DataFrame:
     """Every shop with its seller and category records attached."""
     t = Tables(spark, base)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.functions.text import fold, parse_timestamp, trim_control
 from shoplens.operators import analysis, maintenance
-from shoplens.plans import recommend_jobs
+from shoplens.plans import catalog_jobs, recommend_jobs
 
 
 def test_trimming_keeps_inner_spaces_and_folding_drops_wide_ones(spark):
@@ -56,7 +56,8 @@ def test_an_empty_feature_field_fails_the_read(spark, scratch):
 
 def test_saved_models_are_loaded_and_not_trained_again(spark, data_root, scratch, monkeypatch):
     base = os.path.join(data_root, "sf0.001")
-    assert recommend_jobs.als_recall_train(spark, base, f"{scratch}/als").count() == 1
+    errors = recommend_jobs.als_recall_train(spark, base, f"{scratch}/als").first()
+    assert errors.n_scored <= errors.n_test and errors.fit_rmse < errors.baseline_rmse
     assert recommend_jobs.click_model_train(spark, base, f"{scratch}/click").count() == 1
     monkeypatch.setattr(recommend_jobs, "_fit_als", None)
     monkeypatch.setattr(recommend_jobs, "_fit_click_model", None)
@@ -65,3 +66,11 @@ def test_saved_models_are_loaded_and_not_trained_again(spark, data_root, scratch
     assert recommend_jobs.als_recall_predict(spark, base, f"{scratch}/als").groupBy("user_id").count().where("count > 20").isEmpty()
     ranked = recommend_jobs.recommend_for_users(spark, base, f"{scratch}/click")
     assert ranked.where("rank = 1").count() == ranked.select("user_id").distinct().count() > 0
+
+
+def test_category_pages_together_list_every_category_once(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    whole = [r.id for r in catalog_jobs.category_listing(spark, base).orderBy("pos").collect()]
+    pages = [catalog_jobs.category_admin_page(spark, base, page, 5).orderBy("pos").collect() for page in (1, 2, 3, 4)]
+    assert [r.id for page in pages for r in page] == whole
+    assert pages[0][0].total_pages == 3 and not pages[3]
