@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import fold
-from shoplens.operators.common import is_small
 
 HAN_RUN = r"^\p{IsHan}+$"
 WORD_CHAR = r"^[\p{IsLatin}0-9]$"
@@ -31,7 +30,8 @@ TAG_TOKEN = r"(?U)\S+"
 BM25_K1 = 1.2
 BM25_B = 0.75
 
-
+# Longest lexicon that is sent to every task: a few MB of words.
+BROADCAST_TERMS = 50_000
 
 
 def resolved_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -81,10 +81,11 @@ def _candidate_rows(folded: DataFrame, key: str) -> DataFrame:
 
 def _gather_candidates(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
     """Per key: every word run, every Han character and every lexicon word found in the text."""
-    # The resolved lexicon has one row per lexicon row, so the size check of the lexicon
-    # itself bounds the broadcast side.
+    # The resolved lexicon has one short row per lexicon row, so its length bounds the broadcast
+    # side; a longer one joins by shuffle.
     resolved = resolved_lexicon(lexicon)
-    lex = F.broadcast(resolved) if is_small(lexicon) else resolved
+    short = lexicon.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS
+    lex = F.broadcast(resolved) if short else resolved
     folded = df.select(F.col(key), fold(F.col(text_col)).alias("_text")).where(F.length("_text") > 0)
     cands = _candidate_rows(folded.withColumn("_max_len", max_term_length(lexicon)), key)
     looked = cands.join(lex, cands["sub"] == lex["term"], "left")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import is_blank, legacy_digest, trim_control
-from shoplens.operators.common import broadcast_if_small
 
 # Error codes kept from the service: missing user, bad parameter, duplicate phone,
 # failed login and duplicate category name.
@@ -76,7 +75,7 @@ def shop_page(shop: DataFrame, seller: DataFrame, category: DataFrame, page: int
     sel = seller.select(F.col("id").alias("_sid"), F.struct("id", "name", "disabled_flag").alias("seller"))
     cat = category.select(F.col("id").alias("_cid"), F.struct("id", "name").alias("category"))
     out = paged.join(sel, paged.seller_id == F.col("_sid"), "left").join(
-        broadcast_if_small(cat), paged.category_id == F.col("_cid"), "left"
+        cat, paged.category_id == F.col("_cid"), "left"
     )
     return out.select("pos", "id", "name", "seller", "category", "total_rows", "total_pages")
 
@@ -131,8 +130,8 @@ def check_shop_references(submissions: DataFrame, seller: DataFrame, category: D
     )
     sel = seller.select(F.col("id").alias("_sid"), F.col("disabled_flag").alias("_disabled"))
     cat = category.select(F.col("id").alias("_cid"))
-    j = rows.join(broadcast_if_small(sel), rows.seller_id == F.col("_sid"), "left").join(
-        broadcast_if_small(cat), rows.category_id == F.col("_cid"), "left"
+    j = rows.join(sel, rows.seller_id == F.col("_sid"), "left").join(
+        cat, rows.category_id == F.col("_cid"), "left"
     )
     reason = (
         F.when(F.col("_sid").isNull(), F.lit("seller missing"))

@@ -1,4 +1,4 @@
-"""Helpers shared by operators: checked broadcasts, copy removal and dense ordinals."""
+"""Helpers shared by operators: checkpoints, copy removal and dense ordinals."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from shoplens.session import ensure_checkpoint_dir
 
-# Row limit under which a dimension is broadcast; larger sides are joined by shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, cutting its lineage.
@@ -21,24 +18,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Meant for dimension tables read from storage, whose count is a cheap scan; a side that
-    has grown past the limit falls back to a shuffle join. Frames computed from the data are
-    joined without a hint instead, and adaptive execution broadcasts them once their
-    measured size is under its threshold.
-    """
-    if is_small(df, max_rows):
-        return F.broadcast(df)
-    return df
-
-
 def drop_copies(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` for logs where rows equal in the key are identical copies."""
     return df.dropDuplicates([key])

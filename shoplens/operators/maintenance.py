@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.text import is_blank, legacy_digest, parse_decimal, trim_control
 from shoplens.operators import catalog, changes
-from shoplens.operators.common import attach_row, broadcast_if_small, with_ordinal
+from shoplens.operators.common import attach_row, with_ordinal
 
 
 def run_time() -> dt.datetime:
@@ -77,8 +77,8 @@ def ingest_shops(
     sel = seller.select(F.col("id").alias("_sid"), F.col("name").alias("seller_name"))
     cat = category.select(F.col("id").alias("_cid"), F.col("name").alias("category_name"))
     accepted = (
-        ok.join(broadcast_if_small(sel), F.col("seller_id") == F.col("_sid"))
-        .join(broadcast_if_small(cat), F.col("category_id") == F.col("_cid"))
+        ok.join(sel, F.col("seller_id") == F.col("_sid"))
+        .join(cat, F.col("category_id") == F.col("_cid"))
         .select(
             "submission_id", "id", "name", "price_per_man", "latitude", "longitude", "category_id", "tags",
             "start_time", "end_time", "address", "seller_id", "icon_url",

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import pack_ids, trim_space, unpack_ids
-from shoplens.operators.common import attach_row
+from shoplens.operators.common import attach_row, checkpointed, with_ordinal
+from shoplens.schemas import CLICK_SAMPLE
 
 DEFAULT_USER = 9999999
 RECALL_SIZE = 20
@@ -70,58 +71,129 @@ def distinct_users(ratings: DataFrame, n: int = 5) -> DataFrame:
 
 
 # -- ALS recall -----------------------------------------------------------------------------
-def train_als(ratings: DataFrame, config: AlsConfig = AlsConfig()) -> tuple[ALSModel, DataFrame, DataFrame]:
-    """Fit explicit-feedback ALS on a seeded split of the distinct rating rows.
+@dataclass(frozen=True)
+class RecallModel:
+    """A factorisation of centred ratings over dense numbers, and the 64-bit ids they stand for.
 
-    Returns the model and the train and test rows. Ids are passed as 64-bit columns; MLlib
-    checks that they fit its 32-bit index and fails otherwise.
+    MLlib indexes users and items by 32-bit integers, which table keys exceed. ``users`` is
+    (user_id, _user), ``shops`` is (shop_id, _shop), and ``centre`` is one row with the mean
+    training rating, which predictions add back.
     """
-    rows = ratings.dropDuplicates(["user_id", "shop_id", "rating"])
+
+    als: ALSModel
+    users: DataFrame
+    shops: DataFrame
+    centre: DataFrame
+
+    def save(self, path: str) -> None:
+        """Write the model to the new folder ``path``."""
+        self.als.write().save(f"{path}/factors")
+        for name in ("users", "shops", "centre"):
+            getattr(self, name).write.mode("errorifexists").parquet(f"{path}/{name}")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> RecallModel:
+        tables = (spark.read.parquet(f"{path}/{name}") for name in ("users", "shops", "centre"))
+        return RecallModel(ALSModel.load(f"{path}/factors"), *tables)
+
+    def transform(self, ratings: DataFrame) -> DataFrame:
+        """``ratings`` with ``prediction``, without the rows whose user or shop was not trained on."""
+        rows = ratings.join(self.users, "user_id").join(self.shops, "shop_id")
+        scored = attach_row(self.als.transform(rows), self.centre)
+        return scored.select(*ratings.columns, (F.col("prediction") + F.col("mean")).alias("prediction"))
+
+    def recall(self, users: DataFrame | None = None, k: int = RECALL_SIZE) -> DataFrame:
+        """(user_id, pos, shop_id, score): the top ``k`` shops of all users, or of those in ``users``."""
+        if users is None:
+            found = self.als.recommendForAllUsers(k)
+        else:
+            found = self.als.recommendForUserSubset(users.join(self.users, "user_id").select("_user"), k)
+        rows = found.select("_user", F.posexplode("recommendations").alias("_p", "_r")).select(
+            "_user", (F.col("_p") + 1).cast("int").alias("pos"), "_r._shop", "_r.rating"
+        )
+        rows = attach_row(rows.join(self.shops, "_shop").join(self.users, "_user"), self.centre)
+        return rows.select("user_id", "pos", "shop_id", (F.col("rating") + F.col("mean")).cast("float").alias("score"))
+
+
+def distinct_ratings(ratings: DataFrame) -> DataFrame:
+    """Ratings with exact repeats counted once, stored so that every split and fit sees the same rows."""
+    return checkpointed(ratings.select("user_id", "shop_id", "rating").distinct())
+
+
+def split_train_test(rows: DataFrame, config: AlsConfig = AlsConfig()) -> tuple[DataFrame, DataFrame]:
+    """A seeded random split into training and test rows."""
     train, test = rows.randomSplit([config.train_fraction, 1.0 - config.train_fraction], seed=config.seed)
+    return train, test
+
+
+def prepare_als(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(rows, users, shops, centre): centred training rows under dense numbers, and what maps them back."""
+
+    def dense(key: str, name: str) -> DataFrame:
+        numbered = with_ordinal(train.select(key).distinct(), [key], name)
+        return checkpointed(numbered.select(key, F.col(name).cast("int").alias(name)))
+
+    users, shops = dense("user_id", "_user"), dense("shop_id", "_shop")
+    centre = checkpointed(train.agg(F.avg(F.col("rating").cast("double")).alias("mean")))
+    rows = attach_row(train.join(users, "user_id").join(shops, "shop_id"), centre)
+    rows = rows.select("_user", "_shop", (F.col("rating") - F.col("mean")).cast("float").alias("_rating"))
+    return checkpointed(rows), users, shops, centre
+
+
+def fit_als(prepared: tuple[DataFrame, DataFrame, DataFrame, DataFrame], config: AlsConfig = AlsConfig()) -> RecallModel:
+    """Fit explicit-feedback ALS on rows from ``prepare_als``."""
+    rows, users, shops, centre = prepared
     als = ALS(
-        rank=config.rank, maxIter=config.max_iter, regParam=config.reg, userCol="user_id", itemCol="shop_id",
-        ratingCol="rating", coldStartStrategy="drop", seed=config.seed, nonnegative=False,
+        rank=config.rank, maxIter=config.max_iter, regParam=config.reg, userCol="_user", itemCol="_shop",
+        ratingCol="_rating", coldStartStrategy="drop", seed=config.seed, nonnegative=False,
     )
-    return als.fit(train), train, test
+    return RecallModel(als.fit(rows), users, shops, centre)
+
+
+def train_als(ratings: DataFrame, config: AlsConfig = AlsConfig()) -> tuple[RecallModel, DataFrame, DataFrame]:
+    """Fit on a seeded split of the distinct rating rows; returns the model, training and test rows."""
+    train, test = split_train_test(distinct_ratings(ratings), config)
+    return fit_als(prepare_als(train), config), train, test
 
 
-def evaluate_als(model: ALSModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """One row: n_train, n_test, n_scored, and three root mean squared errors.
+def held_out_errors(model: RecallModel, test: DataFrame) -> DataFrame:
+    """One row over the test rows that the model can score: n_scored, rmse and baseline_rmse.
 
-    ``rmse`` is that of the test rows, ``baseline_rmse`` that of predicting the training mean
-    for them, and ``fit_rmse`` that of the training rows.
+    ``baseline_rmse`` is the error of predicting the training mean for every row.
     """
-    scored = model.transform(test)  # cold-start rows are dropped, so these are the scored rows
-    mean = train.agg(F.avg(F.col("rating").cast("double")).alias("_mean"))
-    err = attach_row(scored, mean)
-    metrics = err.agg(
+    return attach_row(model.transform(test), model.centre).agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("rmse"),
-        F.sqrt(F.avg(F.pow(F.col("_mean") - F.col("rating"), 2))).alias("baseline_rmse"),
+        F.sqrt(F.avg(F.pow(F.col("mean") - F.col("rating"), 2))).alias("baseline_rmse"),
     )
+
+
+def evaluate_als(model: RecallModel, train: DataFrame, test: DataFrame) -> DataFrame:
+    """One row: n_train, n_test, the figures of ``held_out_errors`` and fit_rmse, the error on training rows."""
     counts = attach_row(train.agg(F.count(F.lit(1)).alias("n_train")), test.agg(F.count(F.lit(1)).alias("n_test")))
     fit = model.transform(train).agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("fit_rmse"))
-    return attach_row(attach_row(counts, metrics), fit).select(
+    return attach_row(attach_row(counts, held_out_errors(model, test)), fit).select(
         "n_train", "n_test", "n_scored", "rmse", "baseline_rmse", "fit_rmse"
     )
 
 
-def recall_lists(recommendations: DataFrame) -> DataFrame:
-    """(user_id, pos, shop_id, score) rows from MLlib's per-user recommendation arrays."""
-    exploded = recommendations.select("user_id", F.posexplode("recommendations").alias("_p", "_r"))
-    return exploded.select(
-        "user_id", (F.col("_p") + 1).cast("int").alias("pos"), F.col("_r.shop_id").cast("bigint").alias("shop_id"),
-        F.col("_r.rating").cast("float").alias("score"),
-    )
-
-
-def recall_for_all(model: ALSModel, k: int = RECALL_SIZE) -> DataFrame:
-    return recall_lists(model.recommendForAllUsers(k))
+def tune_als(ratings: DataFrame, configs: list[AlsConfig]) -> tuple[RecallModel, DataFrame]:
+    """Fit every configuration on one split; returns the best model and a row of errors for each.
 
-
-def recall_for_users(model: ALSModel, users: DataFrame, k: int = RECALL_SIZE) -> DataFrame:
-    """Top ``k`` for the given users; users unknown to the model get no rows."""
-    return recall_lists(model.recommendForUserSubset(users.select("user_id"), k))
+    The lowest test error wins; on ties the lower rank, then the higher regularisation.
+    """
+    train, test = split_train_test(distinct_ratings(ratings), configs[0])
+    prepared = prepare_als(train)
+    tried = []
+    for config in configs:
+        model = fit_als(prepared, config)
+        errors = held_out_errors(model, test).first()
+        order = (errors["rmse"] is None, errors["rmse"] or 0.0, config.rank, -config.reg)
+        tried.append((order, config, errors, model))
+    best = min(tried, key=lambda one: one[0])
+    rows = [(c.rank, c.reg, e["rmse"], e["baseline_rmse"], c == best[1]) for _, c, e, _ in tried]
+    schema = "rank int, regularisation double, rmse double, baseline_rmse double, chosen boolean"
+    return best[3], ratings.sparkSession.createDataFrame(rows, schema)
 
 
 def pack_recall(recall: DataFrame) -> DataFrame:
@@ -175,6 +247,12 @@ def split_click_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
+def click_sample_lines(kept: DataFrame) -> DataFrame:
+    """One fully quoted CSV line per click sample, in the column order of ``CLICK_SAMPLE``."""
+    quoted = [F.concat(F.lit('"'), F.col(c).cast("string"), F.lit('"')) for c in CLICK_SAMPLE.fieldNames()]
+    return kept.select(F.concat_ws(",", *quoted).alias("line"))
+
+
 def rating_range(kept: DataFrame) -> DataFrame:
     """One row (lo, hi): the remark_score range used to scale the rating feature."""
     return kept.agg(F.min("remark_score").alias("lo"), F.max("remark_score").alias("hi"))

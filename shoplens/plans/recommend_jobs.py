@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens import schemas
 from shoplens.operators import recommend as R
 from shoplens.operators.common import checkpointed
+from shoplens.operators.documents import enrich_shops
 from shoplens.session import work_dir
 from shoplens.sources.tables import Tables
-from shoplens.sources.versioned import write_table
+from shoplens.sources.versioned import VersionedTable, write_table
 
 RATING_FILE_SCHEMA = T.StructType(
     [T.StructField("user_id", T.LongType()), T.StructField("shop_id", T.LongType()), T.StructField("rating", T.IntegerType())]
@@ -23,6 +24,10 @@ FEATURE_FILE_SCHEMA = T.StructType([T.StructField(f"c{i}", T.DoubleType()) for i
 FIXED_WEIGHTS = (0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0, -1.0)
 FIXED_INTERCEPT = 0.0
 
+# What the tuning of the recall model tries.
+TUNED_RANKS = (2, 5, 10)
+TUNED_REGULARISATIONS = (0.01, 0.1, 0.3)
+
 
 def ratings_ingest(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Valid ratings, written typed; invalid rows are written apart with a reason."""
@@ -53,6 +58,24 @@ def click_sample_ingest(spark: SparkSession, base: str, target: str | None = Non
     return kept
 
 
+def click_sample_file_roundtrip(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the kept click samples as the seven-column quoted file and read it back typed."""
+    kept, _ = R.split_click_samples(Tables(spark, base).click_sample)
+    path = target or work_dir(spark, "click_sample_file")
+    R.click_sample_lines(kept).write.mode("errorifexists").text(path)
+    return read_click_sample_file(spark, path)
+
+
+def read_click_sample_file(spark: SparkSession, path: str) -> DataFrame:
+    """Typed click samples; a field missing, empty or of another type fails the read."""
+    rows = spark.read.schema(schemas.CLICK_SAMPLE).option("mode", "FAILFAST").csv(path)
+    # Each row checks all of its fields, whichever columns the caller reads.
+    empty = F.coalesce(F.col("gender") == "", F.lit(True))
+    for name in schemas.CLICK_SAMPLE.fieldNames():
+        empty = empty | F.col(name).isNull()
+    return rows.where(F.when(empty, F.raise_error(F.lit("a click sample has an empty field")).cast("boolean")).otherwise(True))
+
+
 def click_feature_encoding(spark: SparkSession, base: str) -> DataFrame:
     """The eleven features and label of every kept click sample."""
     kept, _ = R.split_click_samples(Tables(spark, base).click_sample)
@@ -86,7 +109,7 @@ def _fit_als(spark: SparkSession, base: str, model_path: str | None = None) -> t
     valid, _ = R.split_ratings(Tables(spark, base).behavior)
     model, train, test = R.train_als(valid)
     path = model_path or work_dir(spark, "als_model")
-    model.write().save(path)
+    model.save(path)
     return path, R.evaluate_als(model, train, test)
 
 
@@ -101,9 +124,9 @@ def als_recall_predict(spark: SparkSession, base: str, model_path: str | None =
 
     ``model_path`` is a model saved by ``als_recall_train``; without it one is trained first.
     """
-    model = ALSModel.load(model_path or _fit_als(spark, base)[0])
+    model = R.RecallModel.load(spark, model_path or _fit_als(spark, base)[0])
     # Stored once: the lists are written and returned from the same rows.
-    recall = checkpointed(R.recall_for_all(model))
+    recall = checkpointed(model.recall())
     target = target or work_dir(spark, "recommend")
     updated = R.upsert_lists(Tables(spark, base).recommend, R.pack_recall(recall))
     write_table(updated, f"{target}/recommend.parquet")
@@ -115,8 +138,59 @@ def als_recall_for_chosen_users(spark: SparkSession, base: str, n: int = 5, mode
 
     ``model_path`` is a model saved by ``als_recall_train``; without it one is trained first.
     """
-    model = ALSModel.load(model_path or _fit_als(spark, base)[0])
-    return R.recall_for_users(model, distinct_rating_users(spark, base, n))
+    model = R.RecallModel.load(spark, model_path or _fit_als(spark, base)[0])
+    return model.recall(distinct_rating_users(spark, base, n))
+
+
+def als_recall_tuning(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Held-out error of nine pairs of rank and regularisation; the best model is saved."""
+    valid, _ = R.split_ratings(Tables(spark, base).behavior)
+    configs = [R.AlsConfig(rank=rank, reg=reg) for rank in TUNED_RANKS for reg in TUNED_REGULARISATIONS]
+    model, errors = R.tune_als(valid, configs)
+    model.save(model_path or work_dir(spark, "als_model"))
+    return errors
+
+
+def recall_for_all_users(
+    spark: SparkSession, base: str, model_path: str | None = None, target: str | None = None
+) -> DataFrame:
+    """One packed list of the top 20 shops for every user of the rating log and the tasting panel.
+
+    The model is fitted on all valid ratings and saved. The lists are a versioned table at
+    ``target``; running again with the same target replaces them.
+    """
+    t = Tables(spark, base)
+    ratings = R.split_ratings(t.behavior.unionByName(t.panel_rating))[0]
+    model = R.fit_als(R.prepare_als(R.distinct_ratings(ratings)))
+    model.save(model_path or work_dir(spark, "als_model"))
+    stored = VersionedTable(spark, target or work_dir(spark, "recall_lists"), schemas.RECOMMEND, key="user_id")
+    stored.replace_all(R.pack_recall(model.recall()))
+    return stored.read()
+
+
+def recommendation_refresh(
+    spark: SparkSession, base: str, click_model_path: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Fresh recall lists stored in ``recommend``, then every registered user's shops by click probability.
+
+    ``click_model_path`` is a model saved by ``click_model_train``; without it one is trained first.
+    """
+    t = Tables(spark, base)
+    updated = R.upsert_lists(t.recommend, recall_for_all_users(spark, base))
+    stored = write_table(updated, f"{target or work_dir(spark, 'recommend')}/recommend.parquet")
+    recall = R.recall_with_fallback(t.app_user, stored)
+    model = LogisticRegressionModel.load(click_model_path or _fit_click_model(spark, base)[0])
+    scale = R.rating_range(R.split_click_samples(t.click_sample)[0])
+    features = R.candidate_features(recall, t.app_user, t.shop, R.user_ages(t.click_sample), scale)
+    ranked = R.rank_candidates(R.score_with_model(features, model))
+    sources = recall.where("pos = 1").select("user_id", "source")
+    shops = enrich_shops(t.shop, t.seller, t.category).select(
+        F.col("id").alias("shop_id"), "name", F.col("category.name").alias("category_name"),
+        F.col("seller.name").alias("seller_name"),
+    )
+    return ranked.join(sources, "user_id").join(shops, "shop_id").select(
+        "user_id", "rank", "shop_id", "probability", "source", "name", "category_name", "seller_name"
+    )
 
 
 def _fit_click_model(spark: SparkSession, base: str, model_path: str | None = None) -> tuple[str, DataFrame]:

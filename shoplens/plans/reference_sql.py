@@ -332,6 +332,21 @@ SELECT request_id, rank, shop_id, distance, score FROM (
   FROM ps
 ) t WHERE rank <= 20"""
 
+NEARBY_WITHIN_RADIUS_SQL = f"""
+WITH o AS (SELECT DISTINCT request_id, latitude, longitude, radius_m FROM nearby_request
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND radius_m IS NOT NULL),
+p AS (
+  SELECT o.request_id, o.radius_m, s.id AS shop_id, s.remark_score,
+    CAST(ceil(1 + 1000 * {_hav('o.latitude', 'o.longitude', 's.latitude', 's.longitude', SQL_R)}) AS BIGINT) AS distance
+  FROM o, shop s
+),
+ps AS (SELECT *, CASE WHEN distance = 1 THEN NULL ELSE 0.95 / log10(distance) END
+                + 0.05 * CAST(remark_score AS DOUBLE) / 5 AS score FROM p WHERE distance <= radius_m)
+SELECT request_id,
+  CAST(row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC NULLS LAST, shop_id) AS INTEGER) AS rank,
+  shop_id, distance, score
+FROM ps"""
+
 ADMIN_DASHBOARD_COUNTS_SQL = """
 SELECT (SELECT count(*) FROM app_user) AS user_count, (SELECT count(*) FROM shop) AS shop_count,
   (SELECT count(*) FROM category) AS category_count, (SELECT count(*) FROM seller) AS seller_count"""
@@ -508,6 +523,8 @@ REFERENCE = {
     "search_tag_string_groups": SEARCH_TAG_STRING_GROUPS_SQL,
     "request_shop_distances": REQUEST_SHOP_DISTANCES_SQL,
     "recommend_nearby": RECOMMEND_NEARBY_SQL,
+    "nearby_within_radius": NEARBY_WITHIN_RADIUS_SQL,
+    "click_sample_file_roundtrip": CLICK_SAMPLE_INGEST_SQL,
     "tag_tokens": TAG_TOKENS_SQL,
     "segment_names_fine": SEGMENT_NAMES_FINE_SQL,
     "segment_keywords_coarse": SEGMENT_KEYWORDS_COARSE_SQL,

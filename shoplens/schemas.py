@@ -54,6 +54,10 @@ SHOP_SUBMISSION = _struct(
 SIGNUP = _struct(
     ("signup_id", _L), ("submitted_at", TS), ("telphone", _S), ("password", _S), ("nick_name", _S), ("gender", _I),
 )
+NEARBY_REQUEST = _struct(
+    ("request_id", _L), ("requested_at", TS), ("longitude", T.DecimalType(10, 6)), ("latitude", T.DecimalType(10, 6)),
+    ("radius_m", _I),
+)
 LEXICON = _struct(("term", _S), ("canonical", _S), ("category_id", _I))
 
 # The search document: one row per shop that joins its category and seller.
@@ -76,6 +80,8 @@ TABLES: dict[str, T.StructType] = {
     "shop_submission": SHOP_SUBMISSION,
     "signup": SIGNUP,
     "lexicon": LEXICON,
+    "panel_rating": BEHAVIOR,
+    "nearby_request": NEARBY_REQUEST,
 }
 
 # Key column of each catalogue table, used by lookups, upserts and change routing.

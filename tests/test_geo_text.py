@@ -1,8 +1,11 @@
 import math
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from shoplens.functions import geo, text
+from shoplens.operators import legacy_search
+from tests.helpers import frame
 
 
 def _one(spark, expr):
@@ -48,3 +51,25 @@ def test_folding_and_id_lists(spark):
     assert _one(spark, text.pack_ids(F.array(F.lit(5), F.lit(7)))) == "5,7"
     assert _one(spark, text.parse_integer(F.lit(" 42 "))) == 42
     assert _one(spark, text.parse_integer(F.lit("4.2"))) is None
+
+
+def test_radius_search_crosses_the_poles_and_the_date_line(spark):
+    # Made-up shops and requests around odd places, compared with every pair.
+    places = [(0.0, 179.9995), (0.0, -179.9995), (89.9999, 10.0), (89.9999, -170.0), (-90.0, 0.0), (0.0, 0.0), (0.0, 0.0), (40.0, 116.0)]
+    shops = frame(spark, "shop", [
+        {"id": k, "latitude": Decimal(str(lat)), "longitude": Decimal(str(lon)), "remark_score": Decimal("4.0")}
+        for k, (lat, lon) in enumerate(places)
+    ])
+    radii = (-5, 0, 1, 150, 5_000, 9_000_000, 25_000_000, None)
+    asked = [
+        {"request_id": 100 * k + n, "latitude": Decimal(str(lat)), "longitude": Decimal(str(lon)), "radius_m": radius}
+        for k, (lat, lon) in enumerate(places) for n, radius in enumerate(radii)
+    ]
+    requests = frame(spark, "nearby_request", [*asked, {"request_id": 9999, "radius_m": 100}])
+    got = legacy_search.shops_within_radius(requests, shops).collect()
+    pairs = requests.crossJoin(shops.select("id", F.col("latitude").alias("a"), F.col("longitude").alias("b")))
+    want = pairs.where(geo.sql_distance_m(F.col("latitude"), F.col("longitude"), F.col("a"), F.col("b")) <= F.col("radius_m"))
+    assert sorted((r.request_id, r.shop_id) for r in got) == sorted((r.request_id, r.id) for r in want.collect())
+    # One shop lies across the date line, about 111 m away; the widest radius holds all shops.
+    assert {r.shop_id for r in got if r.request_id == 3} == {0, 1}
+    assert sorted(r["rank"] for r in got if r.request_id == 6) == list(range(1, len(places) + 1))

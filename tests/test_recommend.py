@@ -1,15 +1,16 @@
 import math
 import random
 
+import pytest
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from shoplens.operators import recommend
+from shoplens.plans import recommend_jobs
 from tests.helpers import frame
 
 
-def _planted_ratings(spark, users=60, shops=50, rank=2, seed=7):
+def _planted_ratings(spark, users=60, shops=50, rank=2, seed=7, first_id=1):
     # Made-up ratings with a planted rank-2 structure and small noise, every pair rated.
     rnd = random.Random(seed)
     u = [[rnd.uniform(0.5, 1.5) for _ in range(rank)] for _ in range(users)]
@@ -18,7 +19,7 @@ def _planted_ratings(spark, users=60, shops=50, rank=2, seed=7):
     for i in range(users):
         for j in range(shops):
             value = sum(a * b for a, b in zip(u[i], s[j])) + rnd.gauss(0, 0.05)
-            rows.append({"user_id": i + 1, "shop_id": j + 1, "rating": int(min(5, max(0, round(value))))})
+            rows.append({"user_id": first_id + i, "shop_id": first_id + j, "rating": int(min(5, max(0, round(value))))})
     return frame(spark, "behavior", rows)
 
 
@@ -32,8 +33,8 @@ def test_als_beats_the_mean_on_planted_structure_and_reloads(spark, scratch):
     assert m.n_scored <= m.n_test
     assert m.rmse < m.baseline_rmse
     path = f"{scratch}/als"
-    model.write().overwrite().save(path)
-    again = ALSModel.load(path)
+    model.save(path)
+    again = recommend.RecallModel.load(spark, path)
     a = {(r.user_id, r.shop_id): r.prediction for r in model.transform(test).collect()}
     b = {(r.user_id, r.shop_id): r.prediction for r in again.transform(test).collect()}
     assert a == b
@@ -42,7 +43,7 @@ def test_als_beats_the_mean_on_planted_structure_and_reloads(spark, scratch):
 def test_recall_lists_are_ranked_and_unknown_users_get_none(spark):
     model, _, _ = recommend.train_als(_planted_ratings(spark, users=20, shops=30), recommend.AlsConfig(rank=2))
     users = spark.createDataFrame([(1,), (2,), (12345,)], "user_id bigint")
-    recall = recommend.recall_for_users(model, users, k=5).collect()
+    recall = model.recall(users, k=5).collect()
     by_user = {}
     for r in recall:
         by_user.setdefault(r.user_id, []).append((r.pos, r.score))
@@ -52,10 +53,40 @@ def test_recall_lists_are_ranked_and_unknown_users_get_none(spark):
         assert [p for p, _ in rows] == [1, 2, 3, 4, 5]
         scores = [s for _, s in rows]
         assert scores == sorted(scores, reverse=True)
-    packed = {r.user_id: r.shop_ids for r in recommend.pack_recall(recommend.recall_for_users(model, users, 5)).collect()}
+    packed = {r.user_id: r.shop_ids for r in recommend.pack_recall(model.recall(users, 5)).collect()}
     assert len(packed[1].split(",")) == 5
 
 
+def test_recall_works_with_ids_above_32_bits(spark):
+    first = 5_000_000_000
+    model, train, _ = recommend.train_als(
+        _planted_ratings(spark, users=20, shops=30, first_id=first), recommend.AlsConfig(rank=2)
+    )
+    recall = model.recall(k=5).collect()
+    assert {r.user_id for r in recall} == {r.user_id for r in train.select("user_id").distinct().collect()}
+    assert all(first <= r.shop_id < first + 30 for r in recall)
+
+
+def test_tuning_chooses_the_lowest_error_on_one_split(spark):
+    configs = [recommend.AlsConfig(rank=r, reg=reg, max_iter=4) for r in (1, 2) for reg in (0.05, 5.0)]
+    _, errors = recommend.tune_als(_planted_ratings(spark, users=30, shops=30), configs)
+    rows = errors.collect()
+    assert len(rows) == 4 and len({r.baseline_rmse for r in rows}) == 1
+    (chosen,) = [r for r in rows if r.chosen]
+    assert chosen.rmse == min(r.rmse for r in rows) < chosen.baseline_rmse
+
+
+def test_click_sample_file_with_an_empty_field_fails(spark, scratch):
+    # Made-up lines of the click-sample file.
+    good, bad = '"1","30","M","2","4.1","50","1"', '"1","","M","2","4.1","50","1"'
+    spark.createDataFrame([(good,)], "line string").write.text(f"{scratch}/good")
+    assert tuple(recommend_jobs.read_click_sample_file(spark, f"{scratch}/good").first()) == (1, 30, "M", 2, 4.1, 50, 1)
+    for k, line in enumerate((bad, good[:-4], good.replace("50", "x"), good.replace("M", ""))):
+        spark.createDataFrame([(line,)], "line string").write.text(f"{scratch}/bad{k}")
+        with pytest.raises(Exception):
+            recommend_jobs.read_click_sample_file(spark, f"{scratch}/bad{k}").collect()
+
+
 def test_recall_falls_back_to_the_default_user_and_keeps_order(spark):
     users = frame(spark, "app_user", [{"id": 1}, {"id": 2}, {"id": 3}])
     stored = frame(spark, "recommend", [
