@@ -23,9 +23,14 @@ def run_time() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
-def next_ids(table: DataFrame, rows: DataFrame, order: list[str], key: str = "id", name: str = "id") -> DataFrame:
-    """``rows`` with ids above every existing ``key`` of ``table``, increasing in ``order``."""
-    top = table.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("_top"))
+def next_ids(
+    table: DataFrame, rows: DataFrame, order: list[str], key: str = "id", name: str = "id", last_id: int = 0
+) -> DataFrame:
+    """``rows`` with ids above every existing ``key`` of ``table``, increasing in ``order``.
+
+    They are above ``last_id`` too, the highest id ever given, whose row may be deleted by now.
+    """
+    top = table.agg(F.greatest(F.max(key), F.lit(last_id)).cast("bigint").alias("_top"))
     numbered = with_ordinal(rows, order, "_ord")
     return attach_row(numbered, top).withColumn(name, F.col("_top") + F.col("_ord")).drop("_top", "_ord")
 
@@ -46,12 +51,13 @@ def flag_first(df: DataFrame, key: Column, order: list[str], name: str = "_first
 
 # -- shops -------------------------------------------------------------------------------------
 def ingest_shops(
-    shop: DataFrame, submissions: DataFrame, seller: DataFrame, category: DataFrame, now: dt.datetime | None = None
+    shop: DataFrame, submissions: DataFrame, seller: DataFrame, category: DataFrame, now: dt.datetime | None = None,
+    last_id: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) create-shop submissions.
 
     Accepted rows are trimmed, get rating 0.0, run-time stamps and new ids in
-    (submitted_at, submission_id) order, with seller and category names attached. Rejected
+    (submitted_at, submission_id) order above ``last_id``, with seller and category names attached. Rejected
     rows carry err_code 10005 and a message naming what failed.
     """
     now = now or run_time()
@@ -73,7 +79,7 @@ def ingest_shops(
         F.coalesce(trim_control(F.col("tags")), F.lit("")).alias("tags"),
         "price_per_man", "latitude", "longitude", "category_id", "seller_id",
     )
-    ok = next_ids(shop, ok, ["submitted_at", "submission_id"])
+    ok = next_ids(shop, ok, ["submitted_at", "submission_id"], last_id=last_id)
     sel = seller.select(F.col("id").alias("_sid"), F.col("name").alias("seller_name"))
     cat = category.select(F.col("id").alias("_cid"), F.col("name").alias("category_name"))
     accepted = (
@@ -214,7 +220,7 @@ def ingest_categories(category: DataFrame, requests: DataFrame, order: list[str]
     return accepted.unionByName(rejected)
 
 
-def ingest_users(app_user: DataFrame, signups: DataFrame) -> DataFrame:
+def ingest_users(app_user: DataFrame, signups: DataFrame, last_id: int = 0) -> DataFrame:
     """Per distinct sign-up: a new user with a digested password, or 10005 / 20001.
 
     Strings are trimmed; a blank phone, password or nickname, or a null gender, is 10005. A
@@ -236,7 +242,7 @@ def ingest_users(app_user: DataFrame, signups: DataFrame) -> DataFrame:
         F.col("_taken").isNotNull() | ~F.col("_first"), F.lit(catalog.ERR_PHONE_TAKEN)
     )
     j = j.withColumn("err_code", err.cast("int"))
-    ok = next_ids(app_user, j.where(F.col("err_code").isNull()), order)
+    ok = next_ids(app_user, j.where(F.col("err_code").isNull()), order, last_id=last_id)
     accepted = ok.select(
         "signup_id", "err_code", "id", "telphone", "password", "nick_name", "gender"
     )

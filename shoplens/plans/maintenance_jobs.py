@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.operators import maintenance as M
 from shoplens.session import work_dir
 from shoplens.sources.tables import Tables
-from shoplens.sources.versioned import write_table
+from shoplens.sources.versioned import VersionedTable, write_table
 
 INGESTED_SHOP_COLUMNS = [
     "submission_id", "id", "name", "price_per_man", "latitude", "longitude", "category_id", "tags", "start_time",
@@ -16,31 +18,52 @@ INGESTED_SHOP_COLUMNS = [
 ]
 
 
-def ingest_shops(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Create shops from submissions: the new shop table and the rejects are written to ``target``."""
+class LastId:
+    """The highest id that a table ever had, kept in a folder of its own so that none is given twice."""
+
+    def __init__(self, spark: SparkSession, path: str | None):
+        schema = T.StructType([T.StructField("id", T.LongType())])
+        self.stored = VersionedTable(spark, path or work_dir(spark, "last_id"), schema, buckets=1)
+
+    def read(self) -> int:
+        return self.stored.read().agg(F.max("id")).first()[0] or 0
+
+    def record(self, table: DataFrame) -> None:
+        """Keep the highest id of ``table`` if it is above the one kept so far."""
+        self.stored.replace_all(table.select("id").unionByName(self.stored.read()).agg(F.max("id").alias("id")))
+
+
+def ingest_shops(spark: SparkSession, base: str, target: str | None = None, last_id_path: str | None = None) -> DataFrame:
+    """Create shops from submissions: the new shop table and the rejects are written to ``target``.
+
+    Runs that share ``last_id_path`` never give an id again, even if its shop was deleted.
+    """
     t = Tables(spark, base)
-    accepted, rejected = M.ingest_shops(t.shop, t.shop_submission, t.seller, t.category)
+    last = LastId(spark, last_id_path)
+    accepted, rejected = M.ingest_shops(t.shop, t.shop_submission, t.seller, t.category, last_id=last.read())
     target = target or work_dir(spark, "ingest_shops")
     accepted = write_table(accepted, f"{target}/accepted.parquet")
     write_table(rejected, f"{target}/rejected.parquet")
     new_rows = M.as_shop_rows(accepted, schemas.SHOP)
-    write_table(t.shop.unionByName(new_rows), f"{target}/shop.parquet")
+    last.record(write_table(t.shop.unionByName(new_rows), f"{target}/shop.parquet"))
     return accepted.select(*INGESTED_SHOP_COLUMNS)
 
 
-def ingest_users(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Register users from sign-ups: accepted users are appended to a new app_user table."""
+def ingest_users(spark: SparkSession, base: str, target: str | None = None, last_id_path: str | None = None) -> DataFrame:
+    """Register users from sign-ups: accepted users are appended to a new app_user table.
+
+    Runs that share ``last_id_path`` never give an id again, even if its user was deleted.
+    """
     t = Tables(spark, base)
-    result = M.ingest_users(t.app_user, t.signup)
+    last = LastId(spark, last_id_path)
+    result = M.ingest_users(t.app_user, t.signup, last_id=last.read())
     target = target or work_dir(spark, "ingest_users")
     result = write_table(result, f"{target}/signups.parquet")
     accepted = result.where("err_code is null").drop("signup_id", "err_code")
     stamp = M.run_time()
-    from pyspark.sql import functions as F
-
     new_users = accepted.select(
         "id", F.lit(stamp).cast("timestamp_ntz").alias("created_at"), F.lit(stamp).cast("timestamp_ntz").alias("updated_at"),
         "telphone", "password", "nick_name", "gender",
     )
-    write_table(t.app_user.unionByName(new_users), f"{target}/app_user.parquet")
+    last.record(write_table(t.app_user.unionByName(new_users), f"{target}/app_user.parquet"))
     return result

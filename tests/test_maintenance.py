@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shoplens.operators import catalog, common, maintenance
+from shoplens.plans import maintenance_jobs
 from tests.helpers import frame
 
 T0 = dt.datetime(2026, 1, 1, 9, 0, 0)
@@ -24,6 +25,16 @@ def test_new_ids_continue_above_the_table(spark):
     assert sorted(r.id for r in maintenance.next_ids(empty, rows, ["ord"]).collect()) == [1, 2, 3]
 
 
+def test_a_deleted_top_id_is_not_given_again(spark, scratch):
+    last = maintenance_jobs.LastId(spark, f"{scratch}/last")
+    assert last.read() == 0
+    last.record(spark.createDataFrame([(5,), (40,)], "id bigint"))
+    left = spark.createDataFrame([(5,)], "id bigint")
+    last.record(left)
+    rows = spark.createDataFrame([(1,)], "ord int")
+    assert [r.id for r in maintenance.next_ids(left, rows, ["ord"], last_id=last.read()).collect()] == [41]
+
+
 def test_flag_first_handles_a_hot_key_and_null_keys(spark):
     # A third of the rows share one key and another third have none.
     rows = [(i, "hot" if i % 3 == 0 else (None if i % 3 == 1 else f"k{i}")) for i in range(300)]
