@@ -7,7 +7,7 @@ truncated metres and decays the score with a Gaussian; the older SQL search uses
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sphere radii in kilometres: the index-side mean radius and the SQL path's equatorial radius.
@@ -30,6 +30,26 @@ def index_metres(km: Column) -> Column:
     return F.floor(km * 1000).cast("bigint")
 
 
+# Edge of the finest cubes, as a share of the sphere's radius (about 1 km); each level's are CUBE_GROWTH times wider.
+FIRST_CUBE = 1.6e-4
+CUBE_GROWTH = 4.0
+
+
+def cube(latitude: Column, longitude: Column) -> list[Column]:
+    """The cube of space at ``_level`` that holds a point of the unit sphere: whole numbers ``_x``, ``_y``, ``_z``."""
+    phi, lam = F.radians(latitude.cast("double")), F.radians(longitude.cast("double"))
+    edge = F.lit(FIRST_CUBE) * F.pow(F.lit(CUBE_GROWTH), F.col("_level"))
+    point = (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))
+    return [F.floor(value / edge).cast("int").alias(name) for name, value in zip(("_x", "_y", "_z"), point)]
+
+
+def around(df: DataFrame) -> DataFrame:
+    """Each row once for every one of the 27 cubes in and around its own."""
+    for axis in ("_x", "_y", "_z"):
+        df = df.withColumn("_step", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).withColumn(axis, F.col(axis) + F.col("_step"))
+    return df.drop("_step")
+
+
 def gauss_decay(km: Column, scale_km: float = 100.0, offset_km: float = 0.0, decay: float = 0.5) -> Column:
     """1 at the origin, ``decay`` at ``offset + scale`` kilometres."""
     return F.pow(F.lit(decay), F.pow(F.greatest(F.lit(0.0), km - F.lit(offset_km)) / F.lit(scale_km), 2))

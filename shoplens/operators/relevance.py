@@ -74,16 +74,16 @@ def infer_request_categories(requests: DataFrame, lexicon: DataFrame) -> DataFra
     The keyword gets the index-side analysis; tokens are synonym-resolved, and each distinct
     resolved token with a category is one intent token.
     """
-    reqs = requests.dropDuplicates(["request_id"]).select("request_id", "keyword").where(F.col("keyword").isNotNull())
-    keywords = reqs.select("keyword").distinct()
+    reqs = requests.dropDuplicates(["request_id"]).select("request_id", "keyword")
+    return reqs.join(keyword_categories(reqs, lexicon), "keyword").select("request_id", "token", "category_id")
+
+
+def keyword_categories(requests: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(keyword, token, category_id): intent tokens of each distinct keyword."""
+    keywords = requests.select("keyword").where(F.col("keyword").isNotNull()).distinct()
     toks = analysis.fine_tokens(keywords, "keyword", "keyword", lexicon)
-    intents = (
-        analysis.explode_tokens(toks, "keyword")
-        .where(F.col("category_id").isNotNull())
-        .select("keyword", F.col("term").alias("token"), "category_id")
-        .distinct()
-    )
-    return reqs.join(intents, "keyword").select("request_id", "token", "category_id")
+    tokens = analysis.explode_tokens(toks, "keyword").where(F.col("category_id").isNotNull())
+    return tokens.select("keyword", F.col("term").alias("token"), "category_id").distinct()
 
 
 def intent_recall_expansion(name_hits: DataFrame, intents: DataFrame, shop: DataFrame, salts: int = 32) -> DataFrame:

@@ -9,34 +9,31 @@ from shoplens.operators import analysis, relevance, search
 from shoplens.sources.tables import Tables
 
 
-def _eligible(t: Tables, config: search.SearchConfig = search.SearchConfig()) -> DataFrame:
-    return search.eligible_matches(t.search_request, t.shop, t.category, t.seller, t.lexicon, config)
+def _recall(t: Tables) -> search.Recall:
+    return search.recall(t.search_request, t.shop, t.category, t.seller, t.lexicon)
 
 
 def shop_search(spark: SparkSession, base: str) -> DataFrame:
     """Top ten shops per accepted request by the blended text, distance and rating score."""
-    t = Tables(spark, base)
-    return search.top_hits(_eligible(t))
+    return search.search_hits(_recall(Tables(spark, base)))
 
 
 def shop_search_category_boost(spark: SparkSession, base: str) -> DataFrame:
     """The search with 3 extra points per keyword intent token naming the shop's category."""
-    t = Tables(spark, base)
-    return search.top_hits(_eligible(t, search.SearchConfig(category_boost=search.CATEGORY_BOOST)))
+    return search.search_hits(_recall(Tables(spark, base)), search.SearchConfig(category_boost=search.CATEGORY_BOOST))
 
 
 def search_tag_facets(spark: SparkSession, base: str) -> DataFrame:
     """Top ten tag counts per request over every eligible shop."""
-    t = Tables(spark, base)
-    return search.request_facets(t.search_request, t.shop, t.category, t.seller, t.lexicon)
+    return search.request_facets(_recall(Tables(spark, base)))
 
 
 def search_response(spark: SparkSession, base: str) -> DataFrame:
     """One assembled answer per accepted request: hits, categories and tag counts."""
     t = Tables(spark, base)
-    accepted = relevance.accepted_requests(t.search_request)
-    facets = search.request_facets(t.search_request, t.shop, t.category, t.seller, t.lexicon)
-    return search.search_response(accepted, search.top_hits(_eligible(t)), facets, t.shop, t.seller, t.category)
+    found = _recall(t)
+    hits, facets = search.search_hits(found), search.request_facets(found)
+    return search.search_response(found.requests, hits, facets, t.shop, t.seller, t.category)
 
 
 def validate_search_requests(spark: SparkSession, base: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 from shoplens.operators import analysis, relevance, search
 from tests.helpers import frame
@@ -45,7 +46,7 @@ def _requests(spark, reqs):
 def test_blended_score_matches_a_hand_computation(spark):
     shop, seller, category, lex = _tables(spark)
     reqs = _requests(spark, [{"request_id": 1, "keyword": "面馆"}])
-    hits = search.top_hits(search.eligible_matches(reqs, shop, category, seller, lex)).collect()
+    hits = search.top_hits(search.eligible_matches(search.recall(reqs, shop, category, seller, lex))).collect()
     # Shop 1 is about 1.1 km away but rated 4.0 against shop 2's 3.0, so it ranks first;
     # shop 3 belongs to a disabled seller.
     assert [h.shop_id for h in hits] == [1, 2]
@@ -75,9 +76,9 @@ def test_filters_intents_and_price_mode(spark):
         {"request_id": 5, "keyword": "  "},
         {"request_id": 5, "keyword": "  "},
     ])
-    eligible = search.eligible_matches(reqs, shop, category, seller, lex)
+    found = search.recall(reqs, shop, category, seller, lex)
     hits = {}
-    for h in search.top_hits(eligible).collect():
+    for h in search.top_hits(search.eligible_matches(found)).collect():
         hits.setdefault(h.request_id, []).append((h.rank, h.shop_id, h.score))
     assert [s for _, s, _ in hits[1]] == [1]
     assert sorted(s for _, s, _ in hits[2]) == [2, 4]
@@ -85,7 +86,7 @@ def test_filters_intents_and_price_mode(spark):
     assert 4 not in hits and 5 not in hits
     checked = {r.request_id: r.err_code for r in relevance.validate_requests(reqs).collect()}
     assert checked == {1: None, 2: None, 3: None, 4: None, 5: 10005}
-    facets = {(f.request_id, f.tag): f.num for f in search.tag_facets(eligible).collect()}
+    facets = {(f.request_id, f.tag): f.num for f in search.request_facets(found).collect()}
     assert facets[(3, "wifi")] == 2 and facets[(3, "quiet")] == 1
 
 
@@ -93,18 +94,18 @@ def test_batch_equals_requests_one_by_one(spark):
     shop, seller, category, lex = _tables(spark)
     reqs = [{"request_id": i, "keyword": kw} for i, kw in enumerate(["面馆", "便宜", "老面馆", "茶"], start=1)]
     together = {(h.request_id, h.rank, h.shop_id) for h in search.top_hits(
-        search.eligible_matches(_requests(spark, reqs), shop, category, seller, lex)).collect()}
+        search.eligible_matches(search.recall(_requests(spark, reqs), shop, category, seller, lex))).collect()}
     alone = set()
     for r in reqs:
         alone |= {(h.request_id, h.rank, h.shop_id) for h in search.top_hits(
-            search.eligible_matches(_requests(spark, [r]), shop, category, seller, lex)).collect()}
+            search.eligible_matches(search.recall(_requests(spark, [r]), shop, category, seller, lex))).collect()}
     assert together == alone
 
 
 def test_search_plan_has_no_python_or_nested_loop(spark):
     shop, seller, category, lex = _tables(spark)
     reqs = _requests(spark, [{"request_id": 1, "keyword": "面馆"}])
-    plan = search.top_hits(search.eligible_matches(reqs, shop, category, seller, lex))._jdf.queryExecution().executedPlan().toString()
+    plan = search.top_hits(search.eligible_matches(search.recall(reqs, shop, category, seller, lex)))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     _ = analysis
@@ -123,11 +124,53 @@ def test_facets_per_signature_equal_facets_per_request(spark):
         {"request_id": 5, "keyword": "面馆", "category_id": 2},
         {"request_id": 6, "keyword": " "},
     ])
-    per_request = {tuple(r) for r in search.tag_facets(search.eligible_matches(reqs, shop, category, seller, lex)).collect()}
-    per_signature = {tuple(r) for r in search.request_facets(reqs, shop, category, seller, lex).collect()}
+    found = search.recall(reqs, shop, category, seller, lex)
+    held = {s["id"]: set(s["tags"].split()) for s in SHOPS}
+    counts = {}
+    for hit in search.eligible_matches(found).collect():
+        counts.setdefault(hit.request_id, Counter()).update(held[hit.shop_id])
+    per_request = {
+        (request_id, rank, tag, num) for request_id, tags in counts.items()
+        for rank, (tag, num) in enumerate(sorted(tags.items(), key=lambda t: (-t[1], t[0])), start=1)
+    }
+    per_signature = {tuple(r) for r in search.request_facets(found).collect()}
+    assert (1, 1, "wifi", 2) in per_signature
     assert per_signature == per_request
     by_req = {}
     for request_id, rank, tag, num in per_signature:
         by_req.setdefault(request_id, []).append((rank, tag, num))
     assert sorted(by_req[1]) == sorted(by_req[2]) == sorted(by_req[3])
     assert 6 not in by_req
+
+
+def test_first_hits_are_found_without_whole_categories(spark):
+    # A made-up catalogue of two cities, a pile of shops at one point, and shops without ratings or places.
+    import random
+    from decimal import Decimal
+
+    rng = random.Random(5)
+    _, seller, category, lex = _tables(spark)
+    cities = [(31.2, 121.4), (39.9, -179.98)]
+    shops = []
+    for i in range(1, 901):
+        lat, lon = cities[i % 2]
+        if i % 5:
+            lat, lon = lat + rng.gauss(0, 0.2), (lon + rng.gauss(0, 0.2) + 180) % 360 - 180
+        shops.append({
+            "id": i, "name": "茶楼", "category_id": 2, "seller_id": 10, "price_per_man": rng.randrange(9) or None,
+            "tags": rng.choice(["", "wifi", "wifi quiet"]),
+            "remark_score": None if i % 300 == 0 else Decimal(rng.randrange(51)) / 10,
+            "latitude": None if i % 450 == 0 else Decimal(f"{lat:.6f}"), "longitude": Decimal(f"{lon:.6f}"),
+        })
+    places = [(31.2, 121.4), (31.9, 121.0), (39.9, 179.99), (-60, 10), (90, 0)]
+    filters = [{}, {"tags": "wifi"}, {"tags": ""}, {"orderby": 1}, {"category_id": 2}, {"category_id": 1}]
+    reqs = [
+        {"keyword": "便宜", "latitude": Decimal(f"{lat:.6f}"), "longitude": Decimal(f"{lon:.6f}"), **f}
+        for lat, lon in places for f in filters
+    ]
+    reqs = _requests(spark, [{"request_id": i, **r} for i, r in enumerate(reqs)])
+    found = search.recall(reqs, frame(spark, "shop", shops), category, seller, lex)
+    every = search.eligible_matches(found)
+    few = search.eligible_matches(found, best=10)
+    assert sorted(map(tuple, search.top_hits(few).collect())) == sorted(map(tuple, search.top_hits(every).collect()))
+    assert few.count() < every.count() / 3
