@@ -28,14 +28,24 @@ def apart(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.toDF(*names), names[docs.columns.index("text")]
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Row numbers and texts alone; the stored rows get the same numbers on every read."""
-    return docs.select(F.monotonically_increasing_id().alias("doc_id"), "text")
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` as ``apart`` names them, with a row number ``_row``, stored and read back.
 
+    Generated numbers follow the partitions of a read, which change with the cores at hand.
+    Stored ones are the same on every read.
+    """
+    path = work_dir(spark, "numbered")
+    apart(docs)[0].withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose numbers are the ``doc_id`` of ``dropped``."""
-    rows = docs.toDF(*apart(docs)[0].columns).withColumn("_row", F.monotonically_increasing_id())
+
+def texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id``, the row number, and ``text`` of the numbered ``rows`` of ``docs``."""
+    return rows.select(F.col("_row").alias("doc_id"), F.col(apart(docs)[1]).alias("text"))
+
+
+def without(rows: DataFrame, dropped: DataFrame, docs: DataFrame) -> DataFrame:
+    """The numbered ``rows`` of ``docs`` whose numbers are no ``doc_id`` of ``dropped``, as ``docs`` names them."""
     kept = rows.join(dropped.select(F.col("doc_id").alias("_row")), "_row", "left_anti")
     return kept.drop("_row").toDF(*docs.columns)
 
@@ -57,14 +67,16 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
-    groups = simhash_groups(numbered(docs), radius=2, shingle=3)
-    return without(docs, groups.where("doc_id <> component_id"))
+    rows = numbered(spark, docs)
+    groups = simhash_groups(texts(rows, docs), radius=2, shingle=3)
+    return without(rows, groups.where("doc_id <> component_id"), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    leaks = find_leaks(numbered(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return without(docs, leaks)
+    rows = numbered(spark, docs)
+    leaks = find_leaks(texts(rows, docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return without(rows, leaks, docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
