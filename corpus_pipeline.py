@@ -58,9 +58,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is told with some certainty."""
+    """Documents whose language is told with some certainty; if none can be learned, all with a letter."""
     rows, text = apart(docs)
-    found = identify_language(rows, learn_languages(docs), text)
+    filters = learn_languages(docs)
+    if filters is None:
+        return rows.where(F.col(text).rlike(r"\p{L}")).toDF(*docs.columns)
+    found = identify_language(rows, filters, text)
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return kept.drop("lang_pred", "score").toDF(*docs.columns)
 

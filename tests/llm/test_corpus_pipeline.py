@@ -28,3 +28,10 @@ def test_the_right_rows_go_when_files_are_packed_anew(spark, scratch, monkeypatc
     copies = [row.doc_id for row in kept if row.text == passage]
     assert len(copies) == (stage == "drop_near_duplicates")
     assert {row.doc_id for row in kept} - set(copies) == {k for k in range(80) if k % 4}
+
+
+def test_documents_stay_when_no_language_can_be_learned(spark, scratch):
+    rows = [(1, "Plain words", None), (2, "слова", None), (3, "12 !", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_unknown_language(spark, docs, scratch)
+    assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == {1, 2}
