@@ -37,8 +37,8 @@ BLOCKS = frozenset(
 )
 # Of these, the ones that hold others and so mark a region of the page.
 REGIONS = BLOCKS - frozenset("p hr h1 h2 h3 h4 h5 h6 li dd dt td th tr pre".split())
-FURNITURE = frozenset("aside dialog footer form head header menu nav".split())
-# Words in a class, id or role that mark an element as no part of the article.
+FURNITURE = frozenset("aside dialog footer head header menu nav".split())
+# Words in a class, id or role that mark an element as no part of the article, unless it wraps the article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disclaimer discussion disqus footer gdpr masthead menu modal nav navbar navigation "
@@ -60,12 +60,14 @@ class Block:
     linked: int
     article: bool
     furniture: bool
+    # Forms and elements with a furniture name around the block, up to its article.
+    marks: int
 
 
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order; markup, scripts and styles are left out."""
     blocks: list[Block] = []
-    regions: list[tuple[str, bool, bool]] = []
+    regions: list[tuple[str, bool, bool, int]] = []
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -73,8 +75,8 @@ def text_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            _, article, furniture = regions[-1] if regions else ("", False, False)
-            blocks.append(Block(text, linked, article, furniture))
+            _, article, furniture, marks = regions[-1] if regions else ("", False, False, 0)
+            blocks.append(Block(text, linked, article, furniture, marks))
         pieces.clear()
         linked = 0
 
@@ -112,14 +114,19 @@ def text_blocks(html: str) -> list[Block]:
             if depth is not None:
                 del regions[depth:]
         else:
-            _, article, furniture = regions[-1] if regions else ("", False, False)
+            _, article, furniture, marks = regions[-1] if regions else ("", False, False, 0)
+            # What wraps an article does not decide for it; an article inside another is a comment on it.
+            if tag == "main" or tag == "article" and not (marks and any(region[0] == "article" for region in regions)):
+                marks = 0
             # The heading part of an article belongs to it.
             own = tag in FURNITURE and not (tag == "header" and article)
+            marked = tag == "form"
             attributes = found["attributes"]
             if attributes and tag not in ("html", "body") and not own:
                 names = re.split(r"[^a-z]+", " ".join(NAMES.findall(attributes)).lower())
-                own = not FURNITURE_NAMES.isdisjoint(names) or bool(HIDDEN.search(attributes))
-            regions.append((tag, article or tag in ("article", "main"), furniture or own))
+                marked = marked or tag != "main" and not FURNITURE_NAMES.isdisjoint(names)
+                own = bool(HIDDEN.search(attributes))
+            regions.append((tag, article or tag in ("article", "main"), furniture or own, marks + marked))
     if at < len(html):
         add(html[at:])
     flush()
@@ -129,23 +136,30 @@ def text_blocks(html: str) -> list[Block]:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, divided by an empty line."""
     blocks = text_blocks(html or "")
-    has_article = any(block.article and not block.furniture for block in blocks)
-    labels: list[bool | None] = []
+    sizes, known, prose = [], [], []
     for block in blocks:
         words = block.text.lower().split()
-        link_share = block.linked / len(block.text)
-        known = sum(word.strip(".,;:!?") in FUNCTION_WORDS for word in words) / len(words)
-        if block.furniture or has_article and not block.article:
+        sizes.append(len(words))
+        known.append(sum(word.strip(".,;:!?") in FUNCTION_WORDS for word in words))
+        prose.append(len(words) >= LONG_WORDS and block.linked / len(block.text) <= MOST_LINK_SHARE)
+    good = [long and n >= LEAST_FUNCTION_SHARE * size for long, n, size in zip(prose, known, sizes)]
+    # If all of the content lies in marked elements, the outer ones wrap the page.
+    wrappers = min((b.marks for b, fits in zip(blocks, good) if not b.furniture and (b.article or fits)), default=0)
+    furniture = [block.furniture or block.marks > wrappers for block in blocks]
+    has_article = any(block.article and not out for block, out in zip(blocks, furniture))
+    outside = [out or has_article and not block.article for block, out in zip(blocks, furniture)]
+    labels: list[bool | None] = []
+    for k, block in enumerate(blocks):
+        if outside[k]:
             labels.append(False)
-        elif len(words) >= LONG_WORDS and link_share <= MOST_LINK_SHARE:
+        elif prose[k]:
             # An article keeps its unusual passages, such as tables and code.
-            labels.append(block.article or known >= LEAST_FUNCTION_SHARE)
-        elif len(words) >= LONG_WORDS and not block.article:
+            labels.append(block.article or good[k])
+        elif sizes[k] >= LONG_WORDS and not block.article:
             labels.append(False)
         else:
             labels.append(None)
-    kept = inherit(labels, [block.furniture or has_article and not block.article for block in blocks])
-    return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
+    return "\n\n".join(block.text for block, keep in zip(blocks, inherit(labels, outside)) if keep)
 
 
 def inherit(labels: list[bool | None], outside: list[bool]) -> list[bool]:

@@ -107,6 +107,15 @@ def test_main_text():
     assert html_text.main_text(plain).endswith("Short.")
 
 
+def test_wrappers_do_not_decide_for_the_article():
+    text = "the cat sat on the mat and it was the best of the year"
+    for start in ("<div class='content-sidebar-wrap'>", "<div class=has-sidebar>", "<form>", "<form><div id=has-sidebar>"):
+        for page in (f"<main><p>{text}</main>", f"<article><p>{text}</article>", f"<div><p>{text}</div>"):
+            assert html_text.main_text(f"{start}{page}<div class=sidebar><p>More of the same and the other</div>") == text
+    comments = f"<div class=comments><article><p>I read {text}</article></div>"
+    assert html_text.main_text(f"<article><p>{text}{comments}</article>") == text
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/", "same"), (4, "http://b/\r\nx", "same"), (2, None, None), (3, "", ""), (7, "u", "WARC/1.1\r\n\r\n\r\né"), (7, "u", "WARC/1.1\r\n\r\n\r\né")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/a", "2025-01-01T00:00:00Z")
