@@ -29,6 +29,11 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNOR
 
 # Elements whose content is no text of the page; it runs to their own end tag.
 UNSEEN = frozenset("script style template noscript iframe object svg math textarea select option button title canvas".split())
+# Of these, the ones whose content is no markup; without an end tag they take the rest of the page.
+RAW = frozenset("script style textarea title iframe".split())
+OPTION_END = re.compile(r"</option\b[^>]*>|(?=<(?:option|optgroup|/select|/datalist|/optgroup)\b)", re.IGNORECASE)
+# A slash that ends an unquoted value belongs to the value.
+UNQUOTED_END = re.compile(r"""=\s*[^\s"'=]+/$""")
 # Elements that start a new block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -64,10 +69,35 @@ class Block:
     marks: int
 
 
+def unseen_ends(html: str, tag: str) -> dict[int, int]:
+    """Where each closed element ``tag`` ends, by the end of its start tag; nested ones are paired."""
+    raw = "|".join(RAW)
+    parts = re.compile(
+        rf"<!--.*?(?:-->|\Z)|<(?P<raw>{raw})(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])|\Z)"
+        rf"|<(?P<end>/?){tag}(?=[\s/>])(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>",
+        re.DOTALL | re.IGNORECASE,
+    )
+    ends: dict[int, int] = {}
+    opened: list[int] = []
+    for found in parts.finditer(html):
+        if found["end"]:
+            if opened:
+                ends[opened.pop()] = found.end()
+        elif found["end"] is not None and not is_empty(tag, found["attributes"]):
+            opened.append(found.end())
+    return ends
+
+
+def is_empty(tag: str, attributes: str) -> bool:
+    """Whether a start tag closes itself, which only drawings and formulas can."""
+    return tag in ("svg", "math") and attributes.endswith("/") and not UNQUOTED_END.search(attributes)
+
+
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order; markup, scripts and styles are left out."""
     blocks: list[Block] = []
     regions: list[tuple[str, bool, bool, int]] = []
+    ends: dict[str, dict[int, int]] = {}
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -97,8 +127,17 @@ def text_blocks(html: str) -> list[Block]:
         if found["end"]:
             in_link = in_link and tag != "a"
         elif tag in UNSEEN:
-            close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.IGNORECASE).search(html, at)
-            at = close.end() if close else len(html)
+            if tag in RAW:
+                close = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE).search(html, at)
+                at = close.end() if close else len(html)
+            elif tag == "option":
+                close = OPTION_END.search(html, at)
+                at = close.end() if close else at
+            elif not is_empty(tag, found["attributes"]):
+                if tag not in ends:
+                    ends[tag] = unseen_ends(html, tag)
+                # Of an element that is never closed, only the tag is left out.
+                at = ends[tag].get(at, at)
             pieces.append(" ")
         elif tag == "a":
             in_link = True

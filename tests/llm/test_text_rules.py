@@ -116,6 +116,14 @@ def test_wrappers_do_not_decide_for_the_article():
     assert html_text.main_text(f"<article><p>{text}{comments}</article>") == text
 
 
+def test_unseen_elements_without_an_end_tag():
+    for part in ("<svg width='1'/>", "<svg/>", "<math />", "<datalist><option value=a></datalist>", "<datalist><option>x<option>y</datalist>",
+                 "<button>", "<canvas>", "<svg><svg/><title>x</title></svg>", "<object>"):
+        for later in ("", "<svg>x</svg><button>x</button><canvas>x</canvas><object>x</object><select><option>x</option></select>"):
+            assert html_text.main_text(f"<main><p>One</p>{part}<p>Two</p>{later}</main>") == "One\n\nTwo"
+    assert html_text.main_text("<main><p>One</p><script>var a = '<p>Two</p>'") == "One"
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/", "same"), (4, "http://b/\r\nx", "same"), (2, None, None), (3, "", ""), (7, "u", "WARC/1.1\r\n\r\n\r\né"), (7, "u", "WARC/1.1\r\n\r\n\r\né")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/a", "2025-01-01T00:00:00Z")
