@@ -181,7 +181,10 @@ def main_text(html: str | None) -> str:
         sizes.append(len(words))
         known.append(sum(word.strip(".,;:!?") in FUNCTION_WORDS for word in words))
         prose.append(len(words) >= LONG_WORDS and block.linked / len(block.text) <= MOST_LINK_SHARE)
-    good = [long and n >= LEAST_FUNCTION_SHARE * size for long, n, size in zip(prose, known, sizes)]
+    # Function words tell nothing on a page in a language that has no list of them.
+    body = [k for k, block in enumerate(blocks) if prose[k] and not block.furniture]
+    foreign = sum(known[k] for k in body) < LEAST_FUNCTION_SHARE * sum(sizes[k] for k in body)
+    good = [long and (foreign or n >= LEAST_FUNCTION_SHARE * size) for long, n, size in zip(prose, known, sizes)]
     # If all of the content lies in marked elements, the outer ones wrap the page.
     wrappers = min((b.marks for b, fits in zip(blocks, good) if not b.furniture and (b.article or fits)), default=0)
     furniture = [block.furniture or block.marks > wrappers for block in blocks]

@@ -124,6 +124,13 @@ def test_unseen_elements_without_an_end_tag():
     assert html_text.main_text("<main><p>One</p><script>var a = '<p>Two</p>'") == "One"
 
 
+def test_pages_in_languages_without_function_words():
+    russian = "Вчера вечером мы долго гуляли по старому городу и смотрели на реку, пока не стемнело"
+    polish = "Wczoraj wieczorem długo spacerowaliśmy po starym mieście i patrzyliśmy na rzekę, aż zrobiło się ciemno"
+    for text in (russian, polish):
+        assert html_text.main_text(f"<div><h1>2024</h1><p>{text}</p><p>{text}</p></div>") == f"2024\n\n{text}\n\n{text}"
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/", "same"), (4, "http://b/\r\nx", "same"), (2, None, None), (3, "", ""), (7, "u", "WARC/1.1\r\n\r\n\r\né"), (7, "u", "WARC/1.1\r\n\r\n\r\né")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/a", "2025-01-01T00:00:00Z")
