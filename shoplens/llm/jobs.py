@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (
     bpe,
+    centroids,
     decontaminate,
     html_text,
     language_id,
+    neighbours,
     quality,
     simhash,
     token_counts,
     toxicity,
     url_filter,
+    vectors,
     warc,
+    whitening,
 )
 from shoplens.operators.common import checkpointed
 from shoplens.session import work_dir
@@ -126,3 +130,40 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep or reject every document by its text statistics."""
     return quality.judge_quality(table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one, by inner product."""
+    embeddings = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight components of largest variance, scaled to unit variance."""
+    rows = vectors.finite_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    width = vectors.widest(rows)
+    # Whole numbers have exact sums; the offset keeps them positive and does not change a covariance.
+    whole = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    fit = whitening.whiten(vectors.padded(rows, width).select("vec_id", whole.alias("vector")), width, components=8)
+    sums = F.array(*[F.lit(s).cast("long") for s in fit.sums]).cast("array<long>")
+    n = F.lit(fit.n).cast("long")
+    squares = F.zip_with("vector", sums, lambda x, s: (n * x - s) * (n * x - s))
+    out = fit.rows.select(
+        "vec_id", F.aggregate(squares, F.lit(0).cast("long"), lambda a, x: a + x).alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened"),
+    )
+    explained = F.array(*[F.lit(e).cast("double") for e in fit.explained]).cast("array<double>")
+    return out.select(
+        "vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(fit.identity_error).cast("double").alias("identity_error"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among 40, after five rounds."""
+    rows = vectors.finite_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    rows = centroids.whole_numbers(rows.where(F.size("embedding") == 64), scale=256)
+    found = centroids.cluster_vectors(rows, centroids.smallest_digests(rows, 40, "2:"), rounds=5)
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroids.digest(F.col("centroid")).alias("centroid_sha256")
+    )
