@@ -178,18 +178,20 @@ def tag_tokens(shop: DataFrame) -> DataFrame:
     return out.select("shop_id", F.col("t.term").alias("token"), F.col("t.tf").alias("tf"))
 
 
+def name_documents(shop: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(shop_id, dl, terms) per shop whose name has a token; terms are synonym-resolved fine tokens with counts."""
+    names = fine_tokens(shop.select("id", "name"), "id", "name", lexicon)
+    terms = F.transform(F.col("tokens"), lambda t: t["term"])
+    return names.select(F.col("id").alias("shop_id"), F.size("tokens").alias("dl"), _counted(terms).alias("terms"))
+
+
 def field_documents(shop: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(field, shop_id, dl, terms) per shop and field with at least one token.
 
     ``terms`` is array<struct<term, tf>>. The name field holds synonym-resolved fine tokens;
     the tags field holds tag tokens as written.
     """
-    names = fine_tokens(shop.select("id", "name"), "id", "name", lexicon)
-    name_terms = F.transform(F.col("tokens"), lambda t: t["term"])
-    name_docs = names.select(
-        F.lit("name").alias("field"), F.col("id").alias("shop_id"), F.size("tokens").alias("dl"),
-        _counted(name_terms).alias("terms"),
-    )
+    name_docs = name_documents(shop, lexicon).select(F.lit("name").alias("field"), "shop_id", "dl", "terms")
     toks = tag_token_array(F.col("tags"))
     tag_docs = shop.select(
         F.lit("tags").alias("field"), F.col("id").alias("shop_id"), F.size(toks).alias("dl"), _counted(toks).alias("terms")

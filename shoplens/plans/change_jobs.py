@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.operators import changes, documents
+from shoplens.operators import changes, documents, relevance, search
 from shoplens.operators.common import checkpointed
+from shoplens.operators.search_index import SearchIndex
 from shoplens.session import work_dir
 from shoplens.sources.tables import Tables
 from shoplens.sources.versioned import VersionedTable, touched_buckets, write_table
@@ -49,37 +53,53 @@ def apply_change_images(spark: SparkSession, base: str, target: str | None = Non
     return out["shop"]
 
 
+def _changed_catalogue(spark: SparkSession, t: Tables, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The decoded change log, and shop, seller and category after it, all stored once."""
+    flat = checkpointed(changes.flatten_changes(t.change_entry))
+    merged = changes.apply_change_log(t.shop, t.seller, t.category, flat)
+    folder = f"{root}/base/{uuid.uuid4().hex}"
+    return flat, {name: write_table(df, f"{folder}/{name}.parquet") for name, df in merged.items()}
+
+
 def refresh_search_documents(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Incremental refresh of the document table after the log; equals a full rebuild.
 
-    The documents of the given tables are published first; the refresh then rewrites only
-    the buckets holding affected shop ids. Postings and term statistics of changed shops are
-    refreshed alongside and written next to the documents.
+    The documents and the search index of the given tables are stored first; the refresh then
+    rewrites only the buckets holding affected shop ids, and adds the affected shops to the index.
     """
     t = Tables(spark, base)
     root = target or work_dir(spark, "search_documents")
     table = VersionedTable(spark, root, schemas.SEARCH_DOCUMENT)
     table.replace_all(documents.build_search_documents(t.shop, t.category, t.seller))
+    index = SearchIndex(spark, f"{root}/index")
+    index.build(t.shop, t.category, t.seller, t.lexicon)
 
-    flat = changes.flatten_changes(t.change_entry)
-    new = changes.apply_change_log(t.shop, t.seller, t.category, flat)
-    new = {name: write_table(df, f"{root}/base/{name}.parquet") for name, df in new.items()}
-    current = table.read()
-    affected = checkpointed(changes.affected_shop_ids(current, new["shop"], flat))
+    flat, new = _changed_catalogue(spark, t, root)
+    affected = checkpointed(changes.affected_shop_ids(table.read(), new["shop"], flat))
     touched = touched_buckets(affected, table)
     in_touched = table.read_buckets(touched)
     refreshed = changes.refresh_documents(in_touched, affected, new["shop"], new["category"], new["seller"])
     table.replace_buckets(refreshed, touched)
-    _refresh_index(spark, t, new["shop"], flat, root)
+    index.refresh(affected, new["shop"], new["category"], new["seller"], t.lexicon)
     return table.read()
 
 
-def _refresh_index(spark: SparkSession, t: Tables, new_shop: DataFrame, flat: DataFrame, root: str) -> None:
-    from shoplens.operators import analysis
+def search_after_changes(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Answer every request from the stored index, after the change log has been applied to it.
 
-    changed = changes.changed_keys(flat, "shop")
-    old_docs = analysis.field_documents(t.shop, t.lexicon)
-    fresh = analysis.field_documents(new_shop.join(changed, "id", "left_semi"), t.lexicon)
-    docs = old_docs.join(changed.withColumnRenamed("id", "shop_id"), "shop_id", "left_anti").unionByName(fresh)
-    docs = write_table(docs, f"{root}/index/field_documents.parquet")
-    write_table(analysis.term_statistics(docs), f"{root}/index/term_statistics.parquet")
+    The index under ``target`` is built from the given tables if there is none yet. Rejected
+    requests are written there with their error code.
+    """
+    t = Tables(spark, base)
+    root = target or work_dir(spark, "search_after_changes")
+    index = SearchIndex(spark, f"{root}/index")
+    if not index.exists():
+        index.build(t.shop, t.category, t.seller, t.lexicon)
+    flat, new = _changed_catalogue(spark, t, root)
+    held = index.documents().select(F.col("shop_id").alias("id"), "seller_id", F.col("shop_category_id").alias("category_id"))
+    affected = changes.affected_shop_ids(held, new["shop"], flat)
+    index.refresh(affected, new["shop"], new["category"], new["seller"], t.lexicon)
+
+    rejected = relevance.validate_requests(t.search_request).where(~F.col("accepted"))
+    rejected.select("request_id", "err_code").write.mode("overwrite").parquet(f"{root}/rejected")
+    return search.search_hits(search.recall_from_index(t.search_request, index, t.lexicon))

@@ -8,6 +8,8 @@ and combined into one self-contained statement per job.
 
 from __future__ import annotations
 
+import re
+
 from shoplens.functions.text import ASCII_FORMS, FULLWIDTH_FORMS
 
 
@@ -655,7 +657,16 @@ APPLY_CHANGE_IMAGES_SQL = _with(*_APPLIED) + "\nSELECT " + ", ".join(c for c, _
 
 REFRESH_SEARCH_DOCUMENTS_SQL = _with(*_APPLIED) + _documents("new_shop", "new_category", "new_seller")
 
+
+
+def _over_new_tables(sql: str) -> str:
+    return re.sub(r"\b(FROM|JOIN) (shop|seller|category)\b", r"\1 new_\2", sql)
+
+
+SEARCH_AFTER_CHANGES_SQL = _with(*_APPLIED, *[_over_new_tables(p) for p in (*_SEARCH_BASE, _eligible(0.0))]) + _top_hits()
+
 REFERENCE.update({
+    "search_after_changes": SEARCH_AFTER_CHANGES_SQL,
     "affected_documents": AFFECTED_DOCUMENTS_SQL,
     "change_document_sync": AFFECTED_DOCUMENTS_SQL,
     "apply_change_images": APPLY_CHANGE_IMAGES_SQL,

@@ -6,6 +6,7 @@ the base tables as they stand, and publishes the touched buckets as a new table
 Documents of affected ids that no longer join are dropped. The stream's checkpoint records
 the log position; the published version records the batch id, so a replayed batch changes
 nothing. Malformed catalogue rows are written to a quarantine folder instead of failing.
+A stored search index can be kept current in the same batches.
 """
 
 from __future__ import annotations
@@ -18,17 +19,19 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.operators import changes
 from shoplens.operators.common import checkpointed
+from shoplens.operators.search_index import SearchIndex
 from shoplens.sources.tables import Tables
 from shoplens.sources.versioned import VersionedTable, touched_buckets
 
 
 def sync_batch(
-    docs: VersionedTable, base: str, quarantine: str
+    docs: VersionedTable, base: str, quarantine: str, index: SearchIndex | None = None
 ) -> Callable[[DataFrame, int], None]:
     """The foreachBatch function that applies one batch, with the catalogue tables under ``base``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= docs.last_batch():
+            # The documents are published last, so the index has this batch too.
             return
         # Opened anew, so that every batch sees the catalogue as it stands.
         t = Tables(docs.spark, base)
@@ -40,6 +43,8 @@ def sync_batch(
             affected = checkpointed(changes.affected_shop_ids(current, t.shop, flat))
             touched = touched_buckets(affected, docs)
             rows = changes.refresh_documents(docs.read_buckets(touched), affected, t.shop, t.category, t.seller)
+            if index is not None:
+                index.refresh(affected, t.shop, t.category, t.seller, t.lexicon, batch=batch_id)
             docs.replace_buckets(rows, touched, batch=batch_id)
         finally:
             flat.unpersist()
@@ -53,15 +58,16 @@ def start_document_sync(
     base: str,
     target: str,
     available_now: bool = True,
+    index: SearchIndex | None = None,
 ):
-    """Start the sync stream from the change-log files at ``change_path`` into ``target``.
+    """Start the sync stream from the change-log files at ``change_path`` into ``target`` and, if given, ``index``.
 
     ``target`` holds the document table, its quarantine and the stream checkpoint; starting
     again with the same ``target`` resumes after the last committed batch.
     """
     docs = VersionedTable(spark, f"{target}/documents", schemas.SEARCH_DOCUMENT)
     stream = spark.readStream.schema(schemas.CHANGE_ENTRY).option("maxFilesPerTrigger", 1).parquet(change_path)
-    writer = stream.writeStream.foreachBatch(sync_batch(docs, base, f"{target}/quarantine")).option(
+    writer = stream.writeStream.foreachBatch(sync_batch(docs, base, f"{target}/quarantine", index)).option(
         "checkpointLocation", f"{target}/checkpoint"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="100 milliseconds")

@@ -174,3 +174,33 @@ def test_first_hits_are_found_without_whole_categories(spark):
     few = search.eligible_matches(found, best=10)
     assert sorted(map(tuple, search.top_hits(few).collect())) == sorted(map(tuple, search.top_hits(every).collect()))
     assert few.count() < every.count() / 3
+
+
+def test_a_popular_keyword_is_not_joined_to_all_its_matches(spark, monkeypatch):
+    # A made-up catalogue around two cities, and one keyword asked for in many places.
+    import random
+    from decimal import Decimal
+
+    monkeypatch.setattr(search, "BUSY", 5)
+    rng = random.Random(6)
+    _, seller, category, lex = _tables(spark)
+    places = [(31.2, 121.4), (39.9, -179.98)]
+
+    def near(place):
+        lat, lon = places[place]
+        return {"latitude": Decimal(f"{lat + rng.gauss(0, 0.9):.6f}"), "longitude": Decimal(f"{(lon + rng.gauss(0, 0.9) + 180) % 360 - 180:.6f}")}
+
+    shops = [{
+        "id": i, "name": rng.choice(["老面馆", "面馆", "面馆茶楼 bar"]), "category_id": rng.choice([1, 2]), "seller_id": 10,
+        "price_per_man": rng.randrange(9), "tags": rng.choice(["", "wifi", "wifi wifi quiet"]),
+        "remark_score": None if i % 300 == 0 else Decimal(rng.randrange(51)) / 10, **near(i % 2),
+    } for i in range(1, 901)]
+    filters = [{}, {}, {"tags": "wifi"}, {"orderby": 1}, {"category_id": 2}, {"tags": ""}, {"category_id": 9}]
+    reqs = [{"request_id": i, "keyword": rng.choice(["面馆", "老面馆"]), **near(i % 2), **filters[i % 7]} for i in range(300)]
+    reqs.append({"request_id": 999, "keyword": "bar", **near(0)})
+    found = search.recall(frame(spark, "search_request", reqs), frame(spark, "shop", shops), category, seller, lex)
+    for config in (search.SearchConfig(), search.SearchConfig(category_boost=3.0, text_weight=2.0)):
+        every = search.eligible_matches(found, config)
+        few = search.eligible_matches(found, config, best=10)
+        assert sorted(map(tuple, search.top_hits(few).collect())) == sorted(map(tuple, search.top_hits(every).collect()))
+    assert few.count() < every.count() / 3
