@@ -94,10 +94,12 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.col("response.refers_to").alias("target_id"),
     )
     rows = checkpointed(rows)
-    # Only the captures that others refer to take part in the join.
-    targets = rows.join(rows.select(F.col("target_id").alias("capture_id")).distinct(), "capture_id", "left_semi")
+    # Only revisits and the captures that they refer to take part in the join.
+    revisits = rows.where("target_id is not null")
+    targets = rows.join(revisits.select(F.col("target_id").alias("capture_id")).distinct(), "capture_id", "left_semi")
     targets = targets.select(F.col("capture_id").alias("target_id"), F.col("page_id").alias("refers_to"))
-    return rows.join(targets, "target_id", "left").select(
+    responses = rows.where("target_id is null").withColumn("refers_to", F.lit(None).cast("long"))
+    return responses.unionByName(revisits.join(targets, "target_id", "left")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 

@@ -1,7 +1,7 @@
 """WARC archives of web pages, and the transactions assembled from their records.
 
-Every capture is three records: the request, the response (or a revisit of an equal page with
-a larger id) and metadata. The request and the metadata name the response in
+Every row is one capture, and every capture is three records: the request, the response (or a
+revisit of an equal page with a larger id) and metadata. The request and the metadata name the response in
 WARC-Concurrent-To, and reading joins the three through that identifier.
 """
 
@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -36,9 +36,9 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def record_uri(kind: str, page_id: Column) -> Column:
-    """The identifier of a capture's record; equal pages and kinds give equal ones."""
-    raw = F.md5(F.concat(F.lit(f"{kind} "), F.coalesce(page_id.cast("string"), F.lit("null"))))
+def record_uri(kind: str, page: Column, copy: Column) -> Column:
+    """The identifier of a capture's record: that of the ``copy``-th of the rows with key ``page``."""
+    raw = F.md5(F.concat(F.lit(f"{kind} "), page, F.lit(" "), copy.cast("string")))
     parts = [F.substring(raw, start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
@@ -55,30 +55,30 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_from: int =
 
     The payload is the page in UTF-8, empty for a null one. Of the captures with equal
     payloads of at least ``revisit_from`` bytes, that with the largest ``page_id`` is a
-    response and the others revisit it; smaller payloads are all responses. ``page_id`` names
-    a capture: of rows that repeat one, the greatest by page and URL is archived. Other
+    response and the others revisit it; smaller payloads are all responses. Rows without a
+    ``page_id``, with a repeated one, or equal in everything are captures of their own. Other
     columns are left out, and an empty table gives archives without records. ``date`` is the
     time of capture in the form 2025-01-31T00:00:00Z. ``folder`` must not exist.
     """
-    payload = F.coalesce(F.col("html"), F.lit(""))
-    one = pages.groupBy("page_id").agg(F.max(F.struct(payload.alias("html"), "url")).alias("p")).select("page_id", "p.*")
-    sized = pages.select("page_id", base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
+    pages = pages.select("page_id", "url", F.coalesce(F.col("html"), F.lit("")).alias("html"))
+    named = F.to_json(F.struct("page_id", "url"))
+    pages = pages.withColumn("digest", base32_sha1(F.col("html"))).withColumn("key", F.md5(F.concat(named, F.col("digest"))))
+    sized = pages.select("page_id", "key", "digest", F.octet_length("html").alias("size"))
     mean = sized.agg(F.avg("size").alias("mean")).first()["mean"] or 0
-    repeated = (
-        sized.where(F.col("size") >= revisit_from).groupBy("digest")
-        .agg(F.max("page_id").alias("first_id"), F.min("page_id").alias("last_id")).where("first_id <> last_id")
-    )
-    # Found by digest on small rows, then joined by page_id, as the pages themselves are dealt out.
-    revisits = (
-        sized.where(F.col("size") >= revisit_from).join(repeated, "digest").where("page_id <> first_id")
-        .groupBy("page_id").agg(F.max(F.struct("digest", "first_id")).alias("r")).select("page_id", "r.first_id")
-    )
-    captures = one.join(revisits, "page_id", "left").withColumn("digest", base32_sha1(F.col("html")))
+    repeated = sized.where(F.col("size") >= revisit_from).groupBy("digest").agg(
+        F.max(F.struct("page_id", "key"))["key"].alias("first_key"), F.count(F.lit(1)).alias("n")
+    ).where("n > 1")
+    # Found by digest on small rows, then joined by key, as the pages themselves are dealt out.
+    revisits = sized.join(repeated, "digest").groupBy("key").agg(F.first("first_key").alias("first_key"))
+    # Rows with one key are equal, so it does not matter which of them gets which number.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    captures = pages.withColumn("copy", copy).join(revisits, "key", "left")
     page_id, digest = F.col("page_id"), F.concat(F.lit("sha1:"), F.col("digest"))
     # A line break in a URL would end its header.
-    uri = F.coalesce(F.regexp_replace("url", r"[\r\n]+", "%0A"), F.concat(F.lit("urn:page:"), page_id.cast("string")))
-    revisit = F.col("first_id").isNotNull()
-    own = record_uri("response", page_id)
+    uri = F.coalesce(F.regexp_replace("url", r"[\r\n]+", "%0A"), F.concat(F.lit("urn:page:"), F.coalesce(page_id.cast("string"), F.col("key"))))
+    revisit = F.col("first_key").isNotNull() & ((F.col("first_key") != F.col("key")) | (F.col("copy") > 1))
+    key, copy = F.col("key"), F.col("copy")
+    own = record_uri("response", key, copy)
     common = [("WARC-Date", F.lit(date)), ("WARC-Target-URI", uri)]
     answer = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -86,18 +86,18 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_from: int =
     )
     records = F.array(
         record([
-            ("WARC-Type", F.lit("request")), ("WARC-Record-ID", record_uri("request", page_id)), *common,
+            ("WARC-Type", F.lit("request")), ("WARC-Record-ID", record_uri("request", key, copy)), *common,
             ("WARC-Concurrent-To", own), ("Content-Type", F.lit("application/http; msgtype=request")),
         ], F.concat(F.lit("GET "), uri, F.lit(" HTTP/1.1\r\n\r\n"))),
         record([
             ("WARC-Type", F.when(revisit, "revisit").otherwise("response")), ("WARC-Record-ID", own), *common,
             ("WARC-Payload-Digest", digest),
-            ("WARC-Refers-To", F.when(revisit, record_uri("response", F.col("first_id")))),
+            ("WARC-Refers-To", F.when(revisit, record_uri("response", F.col("first_key"), F.lit(1)))),
             ("WARC-Profile", F.when(revisit, REVISIT_PROFILE)),
             ("Content-Type", F.lit("application/http; msgtype=response")),
         ], answer),
         record([
-            ("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", record_uri("metadata", page_id)), *common,
+            ("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", record_uri("metadata", key, copy)), *common,
             ("WARC-Concurrent-To", own), ("Content-Type", F.lit("application/warc-fields")),
         ], F.coalesce(F.concat(F.lit("page-id: "), page_id.cast("string"), F.lit("\r\n")), F.lit(""))),
     )

@@ -131,12 +131,30 @@ def test_pages_in_languages_without_function_words():
         assert html_text.main_text(f"<div><h1>2024</h1><p>{text}</p><p>{text}</p></div>") == f"2024\n\n{text}\n\n{text}"
 
 
-def test_archives_round_trip(spark, scratch):
-    pages = [(1, "http://a/", "same"), (4, "http://b/\r\nx", "same"), (2, None, None), (3, "", ""), (7, "u", "WARC/1.1\r\n\r\n\r\né"), (7, "u", "WARC/1.1\r\n\r\n\r\né")]
-    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/a", "2025-01-01T00:00:00Z")
-    rows = {int(r.metadata.fields["page-id"]): r for r in warc.assemble_captures(warc.read_records(spark, f"{scratch}/a")).collect()}
-    assert sorted(rows) == [1, 2, 3, 4, 7]
-    assert bytes(rows[7].response.payload).decode() == pages[4][2] and rows[7].request.record_id
-    assert rows[1].response.record_type == "revisit" and rows[1].response.refers_to == rows[4].capture_id
-    assert rows[1].response.payload_digest == rows[4].response.payload_digest and rows[1].response.payload_bytes == 4
-    assert rows[2].response.record_type == "revisit" and rows[3].response.payload_bytes == 0
+def test_archives_hold_every_row(spark, scratch):
+    pages = [
+        (1, "http://a/", "same"), (4, "http://b/\r\nx", "same"), (2, None, None), (3, "", ""), (7, "u", "WARC/1.1\r\n\r\n\r\né"),
+        (7, "u", "WARC/1.1\r\n\r\n\r\né"), (7, "u", "same"), (7, "v", "other"), (None, "n", "same"), (None, None, "alone"), (None, None, None),
+    ]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)
+    warc.write_archives(df, f"{scratch}/a", "2025-01-01T00:00:00Z")
+    rows = {r.capture_id: r for r in warc.assemble_captures(warc.read_records(spark, f"{scratch}/a")).collect()}
+    assert len(rows) == len(pages) and all(r.request.record_id and r.metadata.record_id for r in rows.values())
+
+    def page(r):
+        number = (r.metadata.fields or {}).get("page-id")
+        return int(number) if number else None
+
+    found = []
+    for r in rows.values():
+        target = rows[r.response.refers_to] if r.response.record_type == "revisit" else r
+        assert target.response.record_type == "response"
+        assert (target.response.payload_digest, target.response.payload_bytes) == (r.response.payload_digest, r.response.payload_bytes)
+        found.append((page(r), bytes(target.response.payload).decode(), r.response.record_type, page(target)))
+    largest = {}
+    for number, _, html in pages:
+        largest[html or ""] = max(largest.get(html or "", -1), number or -1)
+    key = lambda x: tuple(map(str, x))
+    assert sorted(((n, html) for n, html, _, _ in found), key=key) == sorted(((n, html or "") for n, _, html in pages), key=key)
+    assert all((to if to else -1) == largest[html] for _, html, _, to in found)
+    assert sum(kind == "response" for _, _, kind, _ in found) == len(largest)
