@@ -1,8 +1,9 @@
 """Main text of web pages by two passes of rules over text blocks.
 
-The first pass decides blocks by the element they lie in, their length, the share of
-function words and the share of linked text. Short blocks that this leaves open then take
-the label of the nearest decided block in the same part of the page.
+The first pass decides blocks by their length, the share of function words and the share of
+linked text. Elements and their names are hints: some stand for page furniture by themselves,
+others only where the text in them does not read like prose. Blocks that this leaves open,
+most of them short, then take the label of the nearest decided block.
 """
 
 from __future__ import annotations
@@ -41,15 +42,23 @@ BLOCKS = frozenset(
     "tfoot th thead tr ul".split()
 )
 # Of these, the ones that hold others and so mark a region of the page.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 REGIONS = BLOCKS - frozenset("p hr h1 h2 h3 h4 h5 h6 li dd dt td th tr pre".split())
 FURNITURE = frozenset("aside dialog footer head header menu nav".split())
-# Words in a class, id or role that mark an element as no part of the article, unless it wraps the article.
+# Words in a class, id or role that mark page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disclaimer discussion disqus footer gdpr masthead menu modal nav navbar navigation "
     "newsletter notice notices pagination popup promo promotion related replies reply respond share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Of these, the ones that also head sections of an article; alone they are no proof.
+TOPIC_NAMES = frozenset("alert disclaimer discussion notice notices promotion related reply social".split())
+# Words that say nothing about the content. With any other word a name may be about the article's subject.
+LAYOUT_NAMES = frozenset(
+    "area bar block body bottom box buttons col column container form global group inner item items left links list "
+    "main outer page panel posts primary right row secondary section site slot thread top unit wrap wrapper".split()
+)
 FUNCTION_WORDS = frozenset(word for words in STOP_WORDS.values() for word in words)
 
 LONG_WORDS = 12
@@ -63,10 +72,24 @@ class Block:
 
     text: str
     linked: int
+    heading: bool
     article: bool
     furniture: bool
-    # Forms and elements with a furniture name around the block, up to its article.
+    # Forms and elements with a sure furniture name around the block, up to its article.
     marks: int
+    # The number of the outermost element around it whose name may mean furniture; 0 for none.
+    doubt: int
+
+
+def name_hint(attributes: str) -> tuple[bool, bool]:
+    """Whether an element's names surely mean page furniture, and whether they may."""
+    sure = maybe = False
+    for name in " ".join(NAMES.findall(attributes)).replace('"', " ").replace("'", " ").split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+        furniture = words & FURNITURE_NAMES
+        maybe = maybe or bool(furniture)
+        sure = sure or bool(furniture - TOPIC_NAMES) and words <= FURNITURE_NAMES | LAYOUT_NAMES
+    return sure, maybe
 
 
 def unseen_ends(html: str, tag: str) -> dict[int, int]:
@@ -96,17 +119,17 @@ def is_empty(tag: str, attributes: str) -> bool:
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order; markup, scripts and styles are left out."""
     blocks: list[Block] = []
-    regions: list[tuple[str, bool, bool, int]] = []
+    outside = ("", False, False, 0, 0)
+    regions: list[tuple[str, bool, bool, int, int]] = []
     ends: dict[str, dict[int, int]] = {}
     pieces: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, heading, doubts, at = 0, False, False, 0, 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            _, article, furniture, marks = regions[-1] if regions else ("", False, False, 0)
-            blocks.append(Block(text, linked, article, furniture, marks))
+            blocks.append(Block(text, linked, heading, *(regions[-1] if regions else outside)[1:]))
         pieces.clear()
         linked = 0
 
@@ -146,6 +169,7 @@ def text_blocks(html: str) -> list[Block]:
         if tag not in BLOCKS:
             continue
         flush()
+        heading = not found["end"] and tag in HEADINGS
         if tag not in REGIONS:
             continue
         if found["end"]:
@@ -153,19 +177,22 @@ def text_blocks(html: str) -> list[Block]:
             if depth is not None:
                 del regions[depth:]
         else:
-            _, article, furniture, marks = regions[-1] if regions else ("", False, False, 0)
+            _, article, furniture, marks, doubt = regions[-1] if regions else outside
             # What wraps an article does not decide for it; an article inside another is a comment on it.
             if tag == "main" or tag == "article" and not (marks and any(region[0] == "article" for region in regions)):
-                marks = 0
+                marks = doubt = 0
             # The heading part of an article belongs to it.
             own = tag in FURNITURE and not (tag == "header" and article)
             marked = tag == "form"
             attributes = found["attributes"]
             if attributes and tag not in ("html", "body") and not own:
-                names = re.split(r"[^a-z]+", " ".join(NAMES.findall(attributes)).lower())
-                marked = marked or tag != "main" and not FURNITURE_NAMES.isdisjoint(names)
+                sure, maybe = name_hint(attributes) if tag != "main" else (False, False)
+                marked = marked or sure
                 own = bool(HIDDEN.search(attributes))
-            regions.append((tag, article or tag in ("article", "main"), furniture or own, marks + marked))
+                if maybe and not sure and not doubt:
+                    doubts += 1
+                    doubt = doubts
+            regions.append((tag, article or tag in ("article", "main"), furniture or own, marks + marked, doubt))
     if at < len(html):
         add(html[at:])
     flush()
@@ -175,31 +202,39 @@ def text_blocks(html: str) -> list[Block]:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, divided by an empty line."""
     blocks = text_blocks(html or "")
-    sizes, known, prose = [], [], []
+    sizes, known = [], []
     for block in blocks:
         words = block.text.lower().split()
         sizes.append(len(words))
         known.append(sum(word.strip(".,;:!?") in FUNCTION_WORDS for word in words))
-        prose.append(len(words) >= LONG_WORDS and block.linked / len(block.text) <= MOST_LINK_SHARE)
+    linked = [block.linked / len(block.text) > MOST_LINK_SHARE for block in blocks]
+    prose = [size >= LONG_WORDS and not link for size, link in zip(sizes, linked)]
     # Function words tell nothing on a page in a language that has no list of them.
     body = [k for k, block in enumerate(blocks) if prose[k] and not block.furniture]
     foreign = sum(known[k] for k in body) < LEAST_FUNCTION_SHARE * sum(sizes[k] for k in body)
     good = [long and (foreign or n >= LEAST_FUNCTION_SHARE * size) for long, n, size in zip(prose, known, sizes)]
     # If all of the content lies in marked elements, the outer ones wrap the page.
     wrappers = min((b.marks for b, fits in zip(blocks, good) if not b.furniture and (b.article or fits)), default=0)
-    furniture = [block.furniture or block.marks > wrappers for block in blocks]
-    has_article = any(block.article and not out for block, out in zip(blocks, furniture))
-    outside = [out or has_article and not block.article for block, out in zip(blocks, furniture)]
+    outside = [block.furniture or block.marks > wrappers for block in blocks]
+    # An element of doubtful name is part of the text if most of its words are in good blocks.
+    balance: dict[int, int] = {}
+    for block, fits, size in zip(blocks, good, sizes):
+        balance[block.doubt] = balance.get(block.doubt, 0) + (size if fits else -size)
+    outside = [out or block.doubt > 0 and balance[block.doubt] < 0 for block, out in zip(blocks, outside)]
+    # Elements for articles hold the text, unless there is more good text around them.
+    inside = [size if block.article else -size for block, fits, size, out in zip(blocks, good, sizes, outside) if fits and not out]
+    if sum(inside) >= 0 and any(block.article and not out for block, out in zip(blocks, outside)):
+        outside = [out or not block.article for block, out in zip(blocks, outside)]
     labels: list[bool | None] = []
     for k, block in enumerate(blocks):
-        if outside[k]:
+        if outside[k] or linked[k] and not block.heading:
             labels.append(False)
-        elif prose[k]:
-            # An article keeps its unusual passages, such as tables and code.
-            labels.append(block.article or good[k])
+        elif good[k]:
+            labels.append(True)
         elif sizes[k] >= LONG_WORDS and not block.article:
             labels.append(False)
         else:
+            # Short blocks, and an article's unusual passages, such as tables and code.
             labels.append(None)
     return "\n\n".join(block.text for block, keep in zip(blocks, inherit(labels, outside)) if keep)
 

@@ -107,6 +107,39 @@ def test_main_text():
     assert html_text.main_text(plain).endswith("Short.")
 
 
+PROSE = "the cat sat on the mat and it was the best of the year for all of us"
+
+
+def test_sections_of_an_article_stay_whatever_their_names():
+    for name in ("id='discussion'", "class='related-work'", "class='social-history'", "class='ad-hoc-query'", "class=noticeBoards"):
+        page = f"<article><h1>Title</h1><p>{PROSE}</p><section {name}><h2>Part</h2><p>{PROSE}</p></section></article>"
+        assert html_text.main_text(page) == f"Title\n\n{PROSE}\n\nPart\n\n{PROSE}"
+    links = "<li><a href=x>One more story</a></li>" * 3
+    for part in (f"<div class='related-posts'><h2>More</h2><ul>{links}</ul></div>", f"<div id=ad-slot><p>Buy now, {PROSE}</div>",
+                 f"<div class='comment-list'><p>I read that {PROSE}</div>", f"<ul>{links}</ul>", "<div class='social'>Share this</div>",
+                 f"<div class=sidebarWidget><p>{PROSE}</div>"):
+        assert html_text.main_text(f"<article><p>{PROSE}</p>{part}<p>{PROSE}</p></article>") == f"{PROSE}\n\n{PROSE}"
+
+
+def test_densities_decide_on_plain_pages(monkeypatch):
+    # A made-up page without elements for its parts.
+    links = "".join(f"<div><a href=x>Topic number {k} of the site</a></div>" for k in range(6))
+    numbers = "<div>" + " ".join(f"{k},50" for k in range(20)) + "</div>"
+    page = f"<div>{links}</div><div><div>Title</div><div>{PROSE}</div><div>{PROSE}, <a href=x>they say</a></div><div>End.</div></div>{numbers}<div>{links}</div>"
+    text = f"Title\n\n{PROSE}\n\n{PROSE}, they say\n\nEnd."
+    assert html_text.main_text(page) == text
+    for limit, value in (("MOST_LINK_SHARE", 1.0), ("MOST_LINK_SHARE", 0.01), ("LEAST_FUNCTION_SHARE", 0.0), ("LONG_WORDS", 500)):
+        with monkeypatch.context() as changed:
+            changed.setattr(html_text, limit, value)
+            assert html_text.main_text(page) != text
+
+
+def test_articles_that_only_tease_do_not_hide_the_text():
+    teasers = "<article><h2>Another story</h2></article>" * 3
+    assert html_text.main_text(f"<div><p>{PROSE}</p><p>{PROSE}</p></div><aside>{teasers}</aside>") == f"{PROSE}\n\n{PROSE}"
+    assert PROSE in html_text.main_text(f"<div><p>{PROSE}</p></div>{teasers}")
+
+
 def test_wrappers_do_not_decide_for_the_article():
     text = "the cat sat on the mat and it was the best of the year"
     for start in ("<div class='content-sidebar-wrap'>", "<div class=has-sidebar>", "<form>", "<form><div id=has-sidebar>"):
