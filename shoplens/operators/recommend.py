@@ -7,8 +7,11 @@ recall lists per user are stored as comma-joined ids, best first.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.text import pack_ids, trim_space, unpack_ids
 from shoplens.operators.common import attach_row, checkpointed, with_ordinal
+from shoplens.operators.top_products import top_products
 from shoplens.schemas import CLICK_SAMPLE
 
 DEFAULT_USER = 9999999
@@ -104,15 +108,43 @@ class RecallModel:
 
     def recall(self, users: DataFrame | None = None, k: int = RECALL_SIZE) -> DataFrame:
         """(user_id, pos, shop_id, score): the top ``k`` shops of all users, or of those in ``users``."""
-        if users is None:
-            found = self.als.recommendForAllUsers(k)
-        else:
-            found = self.als.recommendForUserSubset(users.join(self.users, "user_id").select("_user"), k)
-        rows = found.select("_user", F.posexplode("recommendations").alias("_p", "_r")).select(
-            "_user", (F.col("_p") + 1).cast("int").alias("pos"), "_r._shop", "_r.rating"
+        factors = self.als.userFactors.withColumnRenamed("id", "_user").join(self.users, "_user")
+        if users is not None:
+            factors = factors.join(users, "user_id", "left_semi")
+        return self.recall_by_taste(factors, k)
+
+    def recall_by_taste(self, factors: DataFrame, k: int = RECALL_SIZE) -> DataFrame:
+        """The same for users that are given by their own factors, as ``user_id`` and ``features``."""
+        items = self.als.itemFactors.select(F.col("id").alias("item"), "features")
+        found = top_products(factors.select(F.col("user_id").alias("user"), "features"), items, k)
+        rows = attach_row(found.join(self.shops, found.item == self.shops._shop), self.centre)
+        return rows.select(
+            F.col("user").alias("user_id"), "pos", "shop_id", (F.col("score") + F.col("mean")).cast("float").alias("score")
         )
-        rows = attach_row(rows.join(self.shops, "_shop").join(self.users, "_user"), self.centre)
-        return rows.select("user_id", "pos", "shop_id", (F.col("rating") + F.col("mean")).cast("float").alias("score"))
+
+    def fold_in(self, ratings: DataFrame, reg: float = AlsConfig.reg) -> DataFrame:
+        """(user_id, features): factors of users from their ``ratings``, with the shops' factors as they are.
+
+        They are what another half step of training would give these users: the regularised
+        least-squares fit to the ratings of shops that the model knows. Users without such a
+        rating have no row.
+        """
+        items = self.als.itemFactors.select(F.col("id").alias("_shop"), "features")
+        rated = attach_row(ratings.join(self.shops, "shop_id").join(items, "_shop"), self.centre)
+        rank = self.als.rank
+        pairs = [F.sum(F.col("features")[i].cast("double") * F.col("features")[j]) for i in range(rank) for j in range(rank)]
+        sides = [F.sum((F.col("rating") - F.col("mean")) * F.col("features")[i]) for i in range(rank)]
+        sums = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.array(*pairs).alias("pairs"), F.array(*sides).alias("sides"))
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                n = batch["n"].to_numpy()[:, None, None]
+                left = batch["pairs"].flatten().to_numpy().reshape(-1, rank, rank) + reg * n * np.eye(rank)
+                right = batch["sides"].flatten().to_numpy().reshape(-1, rank, 1)
+                factors = np.linalg.solve(left, right)[:, :, 0].tolist()
+                yield pa.RecordBatch.from_arrays([batch["user_id"], pa.array(factors, pa.list_(pa.float64()))], ["user_id", "features"])
+
+        return sums.mapInArrow(solve, "user_id long, features array<double>")
 
 
 def distinct_ratings(ratings: DataFrame) -> DataFrame:

@@ -168,6 +168,27 @@ def recall_for_all_users(
     return stored.read()
 
 
+def recall_for_new_users(
+    spark: SparkSession, base: str, model_path: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Top 20 shops for users who rate shops but are missing from a model trained on the tasting panel.
+
+    The panel's model is saved, and read back for the new users, who get their factors from their
+    own ratings without another fit. Their lists replace older ones in a new recommend table.
+    """
+    t = Tables(spark, base)
+    panel = R.distinct_ratings(R.split_ratings(t.panel_rating)[0])
+    path = model_path or work_dir(spark, "als_model")
+    R.fit_als(R.prepare_als(panel)).save(path)
+
+    model = R.RecallModel.load(spark, path)
+    fresh = R.split_ratings(t.behavior)[0].distinct().join(panel.select("user_id").distinct(), "user_id", "left_anti")
+    recall = checkpointed(model.recall_by_taste(model.fold_in(fresh)).withColumn("score", F.col("score").cast("double")))
+    target = target or work_dir(spark, "recommend")
+    write_table(R.upsert_lists(t.recommend, R.pack_recall(recall)), f"{target}/recommend.parquet")
+    return recall
+
+
 def recommendation_refresh(
     spark: SparkSession, base: str, click_model_path: str | None = None, target: str | None = None
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 import math
+import os
 import random
 
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from shoplens.operators import recommend
+from shoplens.operators import recommend, top_products
 from shoplens.plans import recommend_jobs
+from shoplens.sources.tables import Tables
 from tests.helpers import frame
 
 
@@ -67,6 +69,77 @@ def test_recall_works_with_ids_above_32_bits(spark):
     assert all(first <= r.shop_id < first + 30 for r in recall)
 
 
+def _products(recall):
+    lists = {}
+    for r in recall.collect():
+        lists.setdefault(r.user_id, []).append((r.pos, round(r.score, 4)))
+    return {user: sorted(found) for user, found in lists.items()}
+
+
+def test_recall_equals_the_full_comparison(spark):
+    model, _, _ = recommend.train_als(_planted_ratings(spark, users=40, shops=60), recommend.AlsConfig(rank=2))
+    mean = model.centre.first()[0]
+    full = model.als.recommendForAllUsers(7).select("_user", F.posexplode("recommendations").alias("p", "r")).join(model.users, "_user")
+    assert _products(model.recall(k=7)) == _products(full.select("user_id", (F.col("p") + 1).alias("pos"), (F.col("r.rating") + mean).alias("score")))
+    some = model.users.select("user_id").limit(3)
+    assert set(_products(model.recall(some.union(spark.range(-1, 0).toDF("user_id"))))) == {r.user_id for r in some.collect()}
+
+
+def test_short_vectors_are_skipped(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(top_products, "BLOCK", 500)
+    monkeypatch.setattr(top_products, "USER_BLOCK", 30)
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((3000, 5)) * rng.exponential(1, (3000, 1)) ** 2
+    asked = rng.standard_normal((100, 5))
+    asked[0] = 0
+    items = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "item long, features array<double>")
+    users = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(asked)], "user long, features array<double>")
+    monkeypatch.setattr(top_products, "tiered", lambda df, tiers=top_products.tiered: tiers(df, 100))
+    opened = []
+    tiers = top_products.open_tiers
+    monkeypatch.setattr(top_products, "open_tiers", lambda *a: opened.append((tiers(*a), len(a[2]) - 1)) or opened[-1][0])
+    found = {}
+    for r in top_products.top_products(users, items, 10).collect():
+        found.setdefault(r.user, {})[r.pos] = r.score
+    want = -np.sort(-(asked @ vectors.T), axis=1)[:, :10]
+    assert np.allclose([[found[u][p] for p in range(1, 11)] for u in range(100)], want)
+    (looked_at, later), = opened
+    assert later >= 4 and looked_at.count() < 100 * later / 2
+    assert top_products.top_products(users, items.limit(3), 10).count() == 300
+    assert top_products.top_products(users.limit(0), items, 10).count() == 0
+
+
+def test_a_new_user_gets_the_factors_of_a_trained_one(spark):
+    ratings = _planted_ratings(spark, users=40, shops=60)
+    config = recommend.AlsConfig(rank=2, reg=0.05, max_iter=30)
+    model = recommend.fit_als(recommend.prepare_als(ratings), config)
+    known = model.transform(ratings).selectExpr("avg(pow(prediction - rating, 2))").first()[0]
+    # Made-up ids: users whose ratings equal those of trained users, and one who rated unknown shops only.
+    twins = ratings.withColumn("user_id", F.col("user_id") + 1000).union(spark.createDataFrame([(9999, -5, 3)], ratings.schema))
+    factors = {r.user_id: r.features for r in model.fold_in(twins, config.reg).collect()}
+    assert set(factors) == {r.user_id + 1000 for r in ratings.select("user_id").distinct().collect()}
+    trained = model.als.userFactors.withColumnRenamed("id", "_user").join(model.users, "_user").collect()
+    assert all(math.dist(factors[r.user_id + 1000], r.features) < 0.05 for r in trained) and known < 1
+
+
+def test_lists_of_new_users_follow_their_ratings(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    found = recommend_jobs.recall_for_new_users(spark, base, target=scratch)
+    t = Tables(spark, base)
+    valid, panel = (recommend.split_ratings(d)[0] for d in (t.behavior, t.panel_rating))
+    users = {r.user_id for r in found.select("user_id").distinct().collect()}
+    assert users and not users & {r.user_id for r in panel.select("user_id").distinct().collect()}
+    new = valid.join(panel, "user_id", "left_anti").distinct()
+    listed = new.join(found, ["user_id", "shop_id"]).agg(F.avg("rating")).first()[0]
+    assert listed > new.agg(F.avg("rating")).first()[0]
+    assert found.count() == found.dropDuplicates(["user_id", "shop_id"]).count() == 20 * len(users)
+    stored = spark.read.parquet(f"{scratch}/recommend.parquet")
+    assert stored.join(found, "user_id", "left_semi").count() == len(users)
+    assert stored.count() == stored.dropDuplicates(["user_id"]).count() >= t.recommend.count()
+
+
 def test_tuning_chooses_the_lowest_error_on_one_split(spark):
     configs = [recommend.AlsConfig(rank=r, reg=reg, max_iter=4) for r in (1, 2) for reg in (0.05, 5.0)]
     _, errors = recommend.tune_als(_planted_ratings(spark, users=30, shops=30), configs)
