@@ -32,9 +32,14 @@ def is_blank(col: Column) -> Column:
     return col.isNull() | (F.length(trim_control(col)) == 0)
 
 
+def fold_width(col: Column) -> Column:
+    """Full-width ASCII forms as ASCII, then lower case."""
+    return F.lower(F.translate(col, FULLWIDTH_FORMS, ASCII_FORMS))
+
+
 def fold(col: Column) -> Column:
     """Analysis folding: trim all white space, map full-width ASCII forms to ASCII, then lower case."""
-    return F.lower(F.translate(trim_space(trim_control(col)), FULLWIDTH_FORMS, ASCII_FORMS))
+    return fold_width(trim_space(trim_control(col)))
 
 
 def legacy_digest(col: Column) -> Column:

@@ -46,32 +46,32 @@ def resolved_lexicon(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def max_term_length(lexicon: DataFrame) -> Column:
-    """The length of the longest lexicon word, which bounds the substrings worth looking up.
-
-    It is a scalar subquery: computed once when the plan runs, with no join and no driver
-    round trip while the plan is built.
-    """
-    return lexicon.agg(F.coalesce(F.max(F.length("term")), F.lit(1))).scalar()
+def word_lengths(lexicon: DataFrame) -> DataFrame:
+    """(head, lengths): the lengths of the lexicon words that begin with each character."""
+    return lexicon.where(F.length("term") > 1).groupBy(F.substring("term", 1, 1).alias("head")).agg(
+        F.collect_set(F.length("term")).alias("lengths")
+    )
 
 
-def _candidate_rows(folded: DataFrame, key: str) -> DataFrame:
-    """(key, pos, len, sub, kind) rows: every word run, and every Han substring up to ``_max_len``.
+def _candidate_rows(folded: DataFrame, key: str, heads: DataFrame) -> DataFrame:
+    """(key, pos, len, sub, kind) rows: every word run, every Han character and the Han substrings that may be words.
 
-    Positions and lengths are generated with ``explode``, so the substring and pattern tests
-    are plain expressions inside whole-stage code generation.
+    A substring may be one if some word begins with its first character and has its length, so a
+    long word adds candidates only where it could begin. Positions are generated with
+    ``explode``, so the substring and pattern tests are plain expressions inside whole-stage
+    code generation.
     """
     text = F.col("_text")
-    at = folded.select(key, "_text", "_max_len", F.explode(F.sequence(F.lit(0), F.length(text) - 1)).alias("pos"))
+    at = folded.select(key, "_text", F.explode(F.sequence(F.lit(0), F.length(text) - 1)).alias("pos"))
     ch = text.substr(F.col("pos") + 1, F.lit(1))
     prev = text.substr(F.col("pos"), F.lit(1))
     run = F.regexp_extract(text.substr(F.col("pos") + 1, F.length(text)), WORD_RUN, 0)
     words = at.where(ch.rlike(WORD_CHAR) & ((F.col("pos") == 0) | ~prev.rlike(WORD_CHAR))).select(
         key, "pos", F.length(run).alias("len"), run.alias("sub"), F.lit("word").alias("kind")
     )
-    han_at = at.where(ch.rlike(HAN_RUN)).select(
-        key, "_text", "pos", F.explode(F.sequence(F.lit(1), F.col("_max_len"))).alias("len")
-    )
+    han_at = at.where(ch.rlike(HAN_RUN)).withColumn("_head", ch).join(heads, F.col("_head") == F.col("head"), "left")
+    lengths = F.concat(F.array(F.lit(1)), F.coalesce("lengths", F.array().cast("array<int>")))
+    han_at = han_at.select(key, "_text", "pos", F.explode(lengths).alias("len"))
     sub = text.substr(F.col("pos") + 1, F.col("len"))
     han = han_at.select(key, "pos", "len", sub.alias("sub"), F.lit("han").alias("kind")).where(
         (F.length("sub") == F.col("len")) & ((F.col("len") == 1) | F.col("sub").rlike(HAN_RUN))
@@ -85,9 +85,9 @@ def _gather_candidates(df: DataFrame, key: str, text_col: str, lexicon: DataFram
     # side; a longer one joins by shuffle.
     resolved = resolved_lexicon(lexicon)
     short = lexicon.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS
-    lex = F.broadcast(resolved) if short else resolved
+    lex, heads = (F.broadcast(df) if short else df for df in (resolved, word_lengths(lexicon)))
     folded = df.select(F.col(key), fold(F.col(text_col)).alias("_text")).where(F.length("_text") > 0)
-    cands = _candidate_rows(folded.withColumn("_max_len", max_term_length(lexicon)), key)
+    cands = _candidate_rows(folded, key, heads)
     looked = cands.join(lex, cands["sub"] == lex["term"], "left")
     kept = looked.where((F.col("kind") == "word") | (F.col("len") == 1) | F.col("term").isNotNull())
     item = F.struct(

@@ -33,11 +33,14 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"]).join(checked, "request_id", "left_semi").select(*REQUEST_COLUMNS)
 
 
-def keyword_terms(requests: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(keyword, term, qtf): synonym-resolved query terms of each distinct keyword with repeat counts."""
+def keyword_terms(requests: DataFrame, lexicon: DataFrame, synonyms: bool = True) -> DataFrame:
+    """(keyword, term, qtf): query terms of each distinct keyword with repeat counts.
+
+    Terms are canonical, or with ``synonyms`` off the tokens as typed.
+    """
     keywords = requests.select("keyword").where(F.col("keyword").isNotNull()).distinct()
     toks = analysis.coarse_tokens(keywords, "keyword", "keyword", lexicon)
-    terms = F.transform(F.col("tokens"), lambda t: t["term"])
+    terms = F.transform(F.col("tokens"), lambda t: t["term" if synonyms else "token"])
     counted = toks.select("keyword", F.explode(analysis._counted(terms)).alias("t"))
     return counted.select("keyword", F.col("t.term").alias("term"), F.col("t.tf").alias("qtf"))
 

@@ -659,6 +659,37 @@ REFRESH_SEARCH_DOCUMENTS_SQL = _with(*_APPLIED) + _documents("new_shop", "new_ca
 
 
 
+_RESOLVED_TERMS = "SELECT k AS keyword, term, count(*) AS qtf FROM kw_coarse GROUP BY k, term"
+_TYPED_TERMS = "SELECT k AS keyword, token AS term, count(*) AS qtf FROM kw_coarse GROUP BY k, token"
+
+UNANSWERED_KEYWORDS_SQL = _with(*_SEARCH_BASE, _eligible(0.0)) + f"""
+, asked AS (
+  SELECT request_id, keyword, {_trim_space(f"lower(translate(keyword, '{_q(FULLWIDTH_FORMS)}', '{_q(ASCII_FORMS)}'))")} AS folded,
+    request_id NOT IN (SELECT request_id FROM scored) AS failed
+  FROM accepted
+),
+matched AS (
+  SELECT keyword, shop_id FROM kw_match
+  UNION SELECT i.keyword, s.id FROM intents i JOIN shop s ON s.category_id = i.category_id
+),
+found AS (SELECT keyword, count(*) AS n FROM matched GROUP BY keyword)
+SELECT a.folded AS keyword, count(*) AS requests, count(*) FILTER (failed) AS unanswered, coalesce(max(f.n), 0) AS recalled
+FROM asked a LEFT JOIN found f ON f.keyword = a.keyword GROUP BY a.folded HAVING count(*) FILTER (failed) > 0"""
+
+_ELIGIBLE_COUNTS = "SELECT request_id, count(DISTINCT shop_id) AS n FROM scored GROUP BY request_id"
+SEARCH_SYNONYM_EXPANSION_SQL = f"""
+WITH typed AS ({_with(*[p.replace(_RESOLVED_TERMS, _TYPED_TERMS) for p in (*_SEARCH_BASE, _eligible(0.0))])}
+  SELECT request_id, shop_id, row_number() OVER (PARTITION BY request_id ORDER BY rank_key, shop_id) AS rank FROM scored
+),
+both_sides AS ({_with(*_SEARCH_BASE, _eligible(0.0))} {_ELIGIBLE_COUNTS}),
+{REQUESTS_CTES}
+SELECT a.request_id, coalesce(t.shop_ids, []) AS shop_ids, coalesce(t.n, 0) AS recalled, coalesce(b.n, 0) AS recalled_both
+FROM accepted a
+LEFT JOIN (SELECT request_id, list(shop_id ORDER BY rank) FILTER (rank <= 10) AS shop_ids, count(*) AS n FROM typed GROUP BY request_id) t
+  ON t.request_id = a.request_id
+LEFT JOIN both_sides b ON b.request_id = a.request_id"""
+
+
 def _over_new_tables(sql: str) -> str:
     return re.sub(r"\b(FROM|JOIN) (shop|seller|category)\b", r"\1 new_\2", sql)
 
@@ -667,6 +698,8 @@ SEARCH_AFTER_CHANGES_SQL = _with(*_APPLIED, *[_over_new_tables(p) for p in (*_SE
 
 REFERENCE.update({
     "search_after_changes": SEARCH_AFTER_CHANGES_SQL,
+    "unanswered_keywords": UNANSWERED_KEYWORDS_SQL,
+    "search_synonym_expansion": SEARCH_SYNONYM_EXPANSION_SQL,
     "affected_documents": AFFECTED_DOCUMENTS_SQL,
     "change_document_sync": AFFECTED_DOCUMENTS_SQL,
     "apply_change_images": APPLY_CHANGE_IMAGES_SQL,

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import analysis, relevance, search
+from shoplens.operators import analysis, relevance, search, search_reports
+from shoplens.operators.search_index import SearchIndex
+from shoplens.session import work_dir
 from shoplens.sources.tables import Tables
 
 
@@ -36,6 +38,26 @@ def search_response(spark: SparkSession, base: str) -> DataFrame:
     return search.search_response(found.requests, hits, facets, t.shop, t.seller, t.category)
 
 
+def _stored_index(t: Tables, path: str | None) -> SearchIndex:
+    """The index at ``path``, built from the tables if it is not there yet."""
+    index = SearchIndex(t.spark, path or work_dir(t.spark, "search_index"))
+    if not index.exists():
+        index.build(t.shop, t.category, t.seller, t.lexicon)
+    return index
+
+
+def unanswered_keywords(spark: SparkSession, base: str, index_path: str | None = None) -> DataFrame:
+    """Keywords that left accepted requests without a shop, and how many shops they match at all."""
+    t = Tables(spark, base)
+    return search_reports.unanswered_keywords(t.search_request, _stored_index(t, index_path), t.lexicon)
+
+
+def search_synonym_expansion(spark: SparkSession, base: str, index_path: str | None = None) -> DataFrame:
+    """Each request's first shops with keywords matched as typed, and how many shops fit with and without synonyms."""
+    t = Tables(spark, base)
+    return search_reports.synonym_effect(t.search_request, _stored_index(t, index_path), t.lexicon)
+
+
 def validate_search_requests(spark: SparkSession, base: str) -> DataFrame:
     """Accepted flag and error code per distinct request."""
     return relevance.validate_requests(Tables(spark, base).search_request)

@@ -56,3 +56,13 @@ def test_postings_and_statistics_follow_their_laws(spark):
     assert stats[("name", "面馆")].df == 1 and stats[("name", "面馆")].n_docs == 2
     assert stats[("tags", "b")].df == 2 and stats[("tags", "b")].n_docs == 2
     assert math.isclose(stats[("tags", "b")].avgdl, 2.0)
+
+
+def test_a_long_word_adds_no_candidates_elsewhere(spark):
+    names = spark.createDataFrame([(1, "红烧肉饭面馆面店红烧"), (2, "馆" * 50)], "id long, _text string")
+
+    def candidates(lexicon):
+        return analysis._candidate_rows(names, "id", analysis.word_lengths(frame(spark, "lexicon", lexicon))).count()
+
+    long_word = {"term": "长" * 40, "canonical": None, "category_id": None}
+    assert candidates(LEXICON + [long_word]) == candidates(LEXICON) < 2 * 60
