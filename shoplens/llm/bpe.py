@@ -22,12 +22,11 @@ from pyspark.sql import types as T
 
 from shoplens.llm.arrow import add_columns
 
-# Words with their leading space, numbers, runs of signs, and white space, as byte-level BPE splits text.
-# Control characters U+001C to U+001F are signs there, not white space.
+# White space in the sense of the pattern below. Control characters U+001C to U+001F are signs there.
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# The commonest kinds come first; a contraction has to come before a run of signs.
+# The splitting pattern of byte-level BPE as published with GPT-2, its white space written out.
 PRE_TOKEN = (
-    r" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)"
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from shoplens.llm import simhash
+from shoplens.llm import decontaminate, simhash
 from shoplens.llm.components import connect, local_components
 from shoplens.llm.decontaminate import find_leaks
 
@@ -76,3 +76,19 @@ def test_passages_equal_those_of_all_alignments(spark):
     right = spark.createDataFrame([(i, " \n".join(t)) for i, t in items] + [(99, None)], "item_id long, text string")
     found = find_leaks(left, right).collect()
     assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want) > 20
+
+
+def test_a_common_phrase_leaves_no_candidates(spark, monkeypatch):
+    # Made-up texts and items that share one phrase and nothing else.
+    stored = []
+    monkeypatch.setattr(decontaminate, "write_table", lambda df, path, write=decontaminate.write_table: stored.append(write(df, path)) or stored[-1])
+    rng = random.Random(5)
+
+    def around(k, side):
+        return " ".join(f"{side}{k}_{rng.randrange(10**6)}" for _ in range(12))
+
+    docs = [(k, f"{around(k, 'a')} at the end of the {around(k, 'b')}") for k in range(300)] + [(999, f"x y {around(5, 'q')} at the end of the day")]
+    items = [(k, f"{around(k, 'c')} at the end of the {around(k, 'd')}") for k in range(50)] + [(77, docs[-1][1][4:])]
+    left, right = (spark.createDataFrame(rows, f"{key} long, text string") for rows, key in ((docs, "doc_id"), (items, "item_id")))
+    assert [(r.doc_id, r.item_id, r.start) for r in find_leaks(left, right).collect()] == [(999, 77, 2)]
+    assert stored[-1].count() < 30
