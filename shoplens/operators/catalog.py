@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import is_blank, legacy_digest, trim_control
+from shoplens.operators.common import with_ordinal
 
 # Error codes kept from the service: missing user, bad parameter, duplicate phone,
 # failed login and duplicate category name.
@@ -17,6 +18,8 @@ ERR_NAME_TAKEN = 40001
 
 SHOP_STRINGS = ["name", "tags", "start_time", "end_time", "address", "icon_url"]
 # Required fields of a create-shop request, in reporting order.
+# Pages up to this row are read from the top.
+FIRST_ROWS = 10_000
 SHOP_NOT_BLANK = ["name", "start_time", "end_time", "address", "icon_url"]
 SHOP_NOT_NULL = ["price_per_man", "latitude", "longitude", "category_id", "seller_id"]
 
@@ -54,15 +57,20 @@ def category_page(category: DataFrame, page: int = 1, size: int = 20) -> DataFra
 def paginate(df: DataFrame, order: list[str], page: int = 1, size: int = 20) -> DataFrame:
     """Rows ``(page-1)*size+1 .. page*size`` in ``order`` with pos, total_rows and total_pages.
 
-    Only ``page*size`` rows are kept by the ordered limit, so the numbering window runs on at
-    most one page of rows; the total is a separate count attached as a one-row broadcast.
+    For the first pages an ordered limit keeps the rows up to the page, and the numbering window
+    runs on these. A later page is found by numbering the keys of all rows in parallel, so no
+    task holds the pages before it. The total is a separate count attached as a one-row
+    broadcast. ``order`` must be unique per row.
     """
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
     skip = (page - 1) * size
-    head = df.orderBy(*order).limit(skip + size)
-    numbered = head.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    rows = numbered.where(F.col("pos") > skip)
+    if skip + size <= FIRST_ROWS:
+        head = df.orderBy(*order).limit(skip + size)
+        rows = head.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("bigint")).where(F.col("pos") > skip)
+    else:
+        keys = with_ordinal(df.select(*order), order, "pos").where(F.col("pos").between(skip + 1, skip + size))
+        rows = df.join(F.broadcast(keys), order)
     totals = df.agg(F.count(F.lit(1)).alias("total_rows")).select(
         "total_rows", F.ceil(F.col("total_rows") / F.lit(size)).cast("bigint").alias("total_pages")
     )
@@ -86,6 +94,16 @@ def seller_page(seller: DataFrame, page: int = 1, size: int = 20) -> DataFrame:
     return paged.select("pos", "id", "name", "remark_score", "disabled_flag", "total_rows", "total_pages")
 
 
+def lookup_records(table: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
+    """(key, found, record): the row of ``table`` with each distinct key of ``keys``, null where there is none.
+
+    Both have the column ``key``, unique in ``table``; a null key is not looked up.
+    """
+    records = table.where(F.col(key).isNotNull()).select(F.col(key), F.struct(*table.columns).alias("record"))
+    found = keys.select(key).where(F.col(key).isNotNull()).distinct().join(records, key, "left")
+    return found.select(key, F.col("record").isNotNull().alias("found"), "record")
+
+
 def lookup_users(app_user: DataFrame, probes: DataFrame) -> DataFrame:
     """Per probe ``user_id``: found flag and public fields, or error 10001. No password digest."""
     users = app_user.select(F.col("id").alias("user_id"), "telphone", "nick_name", "gender", F.lit(True).alias("_hit"))

@@ -57,12 +57,19 @@ def flatten_changes(entries: DataFrame) -> DataFrame:
     return flat.withColumn("routed", routed)
 
 
+def fits_key(name: str, data_type: T.DataType) -> Column:
+    """Whether an id can be a key of a table whose ids have ``data_type``."""
+    return F.col(name).try_cast(data_type).isNotNull()
+
+
 def quarantined_changes(flat: DataFrame) -> DataFrame:
-    """Catalogue rows of the routed tables whose id is missing or malformed, with a reason."""
+    """Catalogue rows of the routed tables whose id is missing, malformed or too large, with a reason."""
+    large = (F.col("table_name") == "category") & ~fits_key("id", schemas.CATEGORY["id"].dataType)
     bad = flat.where(
-        (F.col("schema_name") == CATALOGUE_SCHEMA) & F.col("table_name").isin(*ROUTED_TABLES) & F.col("id").isNull()
+        (F.col("schema_name") == CATALOGUE_SCHEMA) & F.col("table_name").isin(*ROUTED_TABLES) & (F.col("id").isNull() | large)
     )
-    reason = F.when(~F.map_contains_key("image", F.lit("id")), F.lit("id missing")).otherwise(F.lit("id not an integer"))
+    reason = F.when(~F.map_contains_key("image", F.lit("id")), F.lit("id missing")).when(F.col("id").isNull(), F.lit("id not an integer"))
+    reason = reason.otherwise(F.lit("id too large"))
     return bad.select("seq", "row_idx", "table_name", "event_type", "image", reason.alias("reason"))
 
 
@@ -103,8 +110,9 @@ def apply_images(table: DataFrame, schema: T.StructType, latest: DataFrame, key:
     """Upsert the latest after images by key and drop keys whose latest event is a delete.
 
     A column missing from the image, or whose text does not parse, keeps the old value, or
-    takes the column default for a new key.
+    takes the column default for a new key. A change whose id does not fit the key is left out.
     """
+    latest = latest.where(fits_key("id", schema[key].dataType))
     old = table.select(*[F.col(f.name).alias(f"_old_{f.name}") for f in schema.fields])
     chg = latest.select(F.col("id").alias("_key"), "event_type", "image")
     j = old.join(chg, F.col(f"_old_{key}") == F.col("_key"), "full_outer").where(

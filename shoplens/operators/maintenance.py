@@ -40,13 +40,15 @@ def flag_first(df: DataFrame, key: Column, order: list[str], name: str = "_first
 
     The earliest order per key is a grouped minimum, combined before the shuffle, joined
     back on the key. A key shared by a large share of the rows is then one partial minimum
-    per task rather than one sorted window partition, and rows whose key is null form no
-    group at all. ``order`` must be unique per row.
+    per task rather than one sorted window partition, and rows whose key is null take no
+    part in the join. ``order`` must be unique per row.
     """
     keyed = df.withColumn("_group", key)
     firsts = keyed.where(F.col("_group").isNotNull()).groupBy("_group").agg(F.min(F.struct(*order)).alias("_earliest"))
-    j = keyed.join(firsts, "_group", "left")
-    return j.withColumn(name, F.struct(*order).eqNullSafe(F.col("_earliest"))).drop("_group", "_earliest")
+    found = keyed.where(F.col("_group").isNotNull()).join(firsts, "_group")
+    found = found.withColumn(name, F.struct(*order) == F.col("_earliest"))
+    rest = keyed.where(F.col("_group").isNull()).withColumn(name, F.lit(False))
+    return found.select(*df.columns, name).unionByName(rest.select(*df.columns, name))
 
 
 # -- shops -------------------------------------------------------------------------------------

@@ -361,15 +361,21 @@ def user_ages(samples: DataFrame) -> DataFrame:
 def candidate_features(
     recall: DataFrame, app_user: DataFrame, shop: DataFrame, ages: DataFrame, scale: DataFrame
 ) -> DataFrame:
-    """(user_id, shop_id, recall_pos, features) for recalled shops that exist in the catalogue."""
+    """(user_id, shop_id, recall_pos, features) for recalled shops that exist in the catalogue.
+
+    Users without a list of their own all name the shops of the default list. These few are sent
+    to every task, so that they do not become keys with most of the rows.
+    """
     shops = shop.select(F.col("id").alias("shop_id"), "remark_score", "price_per_man")
     users = app_user.select(
         F.col("id").alias("user_id"),
         F.when(F.col("gender") == 1, F.lit("M")).when(F.col("gender") == 2, F.lit("F")).alias("gender"),
     )
+    own = F.col("source") == "own"
+    shared = shops.join(recall.where(~own).select("shop_id").distinct(), "shop_id", "left_semi")
+    named = recall.where(own).join(shops, "shop_id").unionByName(recall.where(~own).join(F.broadcast(shared), "shop_id"))
     c = (
-        recall.select("user_id", "shop_id", F.col("pos").alias("recall_pos"))
-        .join(shops, "shop_id")
+        named.select("user_id", "shop_id", F.col("pos").alias("recall_pos"), "remark_score", "price_per_man")
         .join(users, "user_id", "left")
         .join(ages, "user_id", "left")
     )

@@ -19,29 +19,34 @@ INGESTED_SHOP_COLUMNS = [
 
 
 class LastId:
-    """The highest id that a table ever had, kept in a folder of its own so that none is given twice."""
+    """The highest id that a table ever had, so that none is given twice.
 
-    def __init__(self, spark: SparkSession, path: str | None):
+    It lies in the folder of the table and moves on with it: a run reads it beside the table
+    that it takes and writes it beside the one that it makes.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, target: str, table: str):
         schema = T.StructType([T.StructField("id", T.LongType())])
-        self.stored = VersionedTable(spark, path or work_dir(spark, "last_id"), schema, buckets=1)
+        self.before, self.after = (
+            VersionedTable(spark, f"{folder.rstrip('/')}/{table}_last_id", schema, buckets=1) for folder in (base, target)
+        )
 
     def read(self) -> int:
-        return self.stored.read().agg(F.max("id")).first()[0] or 0
+        return self.before.read().agg(F.max("id")).first()[0] or 0
 
     def record(self, table: DataFrame) -> None:
-        """Keep the highest id of ``table`` if it is above the one kept so far."""
-        self.stored.replace_all(table.select("id").unionByName(self.stored.read()).agg(F.max("id").alias("id")))
+        self.after.replace_all(table.select("id").unionByName(self.before.read()).agg(F.max("id").alias("id")))
 
 
-def ingest_shops(spark: SparkSession, base: str, target: str | None = None, last_id_path: str | None = None) -> DataFrame:
+def ingest_shops(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Create shops from submissions: the new shop table and the rejects are written to ``target``.
 
-    Runs that share ``last_id_path`` never give an id again, even if its shop was deleted.
+    A later run over the new table never gives an id again, even if its shop was deleted.
     """
     t = Tables(spark, base)
-    last = LastId(spark, last_id_path)
-    accepted, rejected = M.ingest_shops(t.shop, t.shop_submission, t.seller, t.category, last_id=last.read())
     target = target or work_dir(spark, "ingest_shops")
+    last = LastId(spark, base, target, "shop")
+    accepted, rejected = M.ingest_shops(t.shop, t.shop_submission, t.seller, t.category, last_id=last.read())
     accepted = write_table(accepted, f"{target}/accepted.parquet")
     write_table(rejected, f"{target}/rejected.parquet")
     new_rows = M.as_shop_rows(accepted, schemas.SHOP)
@@ -49,15 +54,15 @@ def ingest_shops(spark: SparkSession, base: str, target: str | None = None, last
     return accepted.select(*INGESTED_SHOP_COLUMNS)
 
 
-def ingest_users(spark: SparkSession, base: str, target: str | None = None, last_id_path: str | None = None) -> DataFrame:
+def ingest_users(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Register users from sign-ups: accepted users are appended to a new app_user table.
 
-    Runs that share ``last_id_path`` never give an id again, even if its user was deleted.
+    A later run over the new table never gives an id again, even if its user was deleted.
     """
     t = Tables(spark, base)
-    last = LastId(spark, last_id_path)
-    result = M.ingest_users(t.app_user, t.signup, last_id=last.read())
     target = target or work_dir(spark, "ingest_users")
+    last = LastId(spark, base, target, "app_user")
+    result = M.ingest_users(t.app_user, t.signup, last_id=last.read())
     result = write_table(result, f"{target}/signups.parquet")
     accepted = result.where("err_code is null").drop("signup_id", "err_code")
     stamp = M.run_time()

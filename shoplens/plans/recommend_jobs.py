@@ -46,8 +46,18 @@ def ratings_export_csv(spark: SparkSession, base: str, target: str | None = None
 
 
 def read_rating_file(spark: SparkSession, path: str) -> DataFrame:
-    """The rating file read back as typed ratings; a malformed line fails the read."""
-    return spark.read.schema(RATING_FILE_SCHEMA).option("mode", "FAILFAST").option("quote", '"').csv(path)
+    """The rating file read back as typed ratings; a field missing, empty or of another type fails the read."""
+    return _complete(spark.read.schema(RATING_FILE_SCHEMA).option("mode", "FAILFAST").csv(path), "a rating")
+
+
+def _complete(rows: DataFrame, what: str) -> DataFrame:
+    """``rows``, which fail to be read if one has an empty field, whichever columns the caller uses."""
+    empty = F.lit(False)
+    for field in rows.schema.fields:
+        empty = empty | F.col(field.name).isNull()
+        if isinstance(field.dataType, T.StringType):
+            empty = empty | (F.col(field.name) == "")
+    return rows.where(F.when(empty, F.raise_error(F.lit(f"{what} has an empty field")).cast("boolean")).otherwise(True))
 
 
 def click_sample_ingest(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -68,12 +78,7 @@ def click_sample_file_roundtrip(spark: SparkSession, base: str, target: str | No
 
 def read_click_sample_file(spark: SparkSession, path: str) -> DataFrame:
     """Typed click samples; a field missing, empty or of another type fails the read."""
-    rows = spark.read.schema(schemas.CLICK_SAMPLE).option("mode", "FAILFAST").csv(path)
-    # Each row checks all of its fields, whichever columns the caller reads.
-    empty = F.coalesce(F.col("gender") == "", F.lit(True))
-    for name in schemas.CLICK_SAMPLE.fieldNames():
-        empty = empty | F.col(name).isNull()
-    return rows.where(F.when(empty, F.raise_error(F.lit("a click sample has an empty field")).cast("boolean")).otherwise(True))
+    return _complete(spark.read.schema(schemas.CLICK_SAMPLE).option("mode", "FAILFAST").csv(path), "a click sample")
 
 
 def click_feature_encoding(spark: SparkSession, base: str) -> DataFrame:

@@ -747,4 +747,64 @@ SELECT signup_id, CAST(NULL AS INTEGER) AS err_code, (SELECT coalesce(max(id), 0
 UNION ALL
 SELECT signup_id, CAST(err AS INTEGER), NULL, NULL, NULL, NULL, NULL FROM e WHERE err IS NOT NULL"""
 
+# -- ratings and clicks carried back ------------------------------------------------------------
+_CLICKED = "SELECT DISTINCT user_id, shop_id FROM click_sample WHERE is_click = 1"
+
+DEFAULT_RECOMMENDATION_LIST_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY users DESC, shop_id) AS INTEGER) AS pos, shop_id, users FROM (
+  SELECT shop_id, count(*) AS users FROM ({_CLICKED}) c WHERE shop_id IN (SELECT id FROM shop) GROUP BY shop_id
+) n ORDER BY pos LIMIT 20"""
+
+RECOMMENDATION_QUALITY_SQL = "WITH " + _RECALL.strip() + f""",
+clicked AS ({_CLICKED}),
+clicks AS (SELECT user_id, count(*) AS n FROM clicked GROUP BY user_id),
+shown AS (
+  SELECT r.source, r.user_id, r.pos, r.shop_id, k.n, c.shop_id IS NOT NULL AS hit
+  FROM recall r JOIN clicks k ON k.user_id = r.user_id
+  LEFT JOIN clicked c ON c.user_id = r.user_id AND c.shop_id = r.shop_id
+),
+cuts AS (SELECT unnest([5, 10, 20]) AS k),
+per_user AS (
+  SELECT s.source, c.k, s.user_id, s.n, count(*) FILTER (s.hit AND s.pos <= c.k) AS hits,
+    coalesce(sum(1 / log2(s.pos + 1)) FILTER (s.hit AND s.pos <= c.k), 0) AS gained
+  FROM shown s CROSS JOIN cuts c GROUP BY s.source, c.k, s.user_id, s.n
+),
+variety AS (SELECT s.source, c.k, count(DISTINCT s.shop_id) AS shops FROM shown s JOIN cuts c ON s.pos <= c.k GROUP BY s.source, c.k)
+SELECT p.source, CAST(p.k AS INTEGER) AS k, count(*) AS users, any_value(v.shops) AS shops, avg(CASE WHEN p.hits > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate,
+  avg(CAST(p.hits AS DOUBLE) / p.k) AS precision, avg(CAST(p.hits AS DOUBLE) / p.n) AS recall,
+  avg(p.gained / list_sum(list_transform(range(1, least(p.k, p.n) + 1), lambda i: 1 / log2(i + 1)))) AS ndcg
+FROM per_user p JOIN variety v ON v.source = p.source AND v.k = p.k GROUP BY p.source, p.k"""
+
+REFRESH_REMARK_SCORES_SQL = """
+WITH used AS (
+  SELECT DISTINCT user_id, shop_id, rating FROM (SELECT * FROM behavior UNION ALL SELECT * FROM panel_rating) r
+  WHERE user_id IS NOT NULL AND shop_id IS NOT NULL AND rating BETWEEN 1 AND 5
+),
+sums AS (SELECT shop_id, count(*) AS n, sum(rating) AS total FROM used GROUP BY shop_id),
+scored AS (
+  SELECT s.id, s.seller_id, coalesce(u.n, 0) AS ratings,
+    coalesce((20 * u.total + u.n) // (2 * u.n), CAST(s.remark_score * 10 AS BIGINT)) AS tenths
+  FROM shop s LEFT JOIN sums u ON u.shop_id = s.id
+),
+sellers AS (SELECT seller_id, (2 * sum(tenths) + count(*)) // (2 * count(*)) AS tenths FROM scored GROUP BY seller_id)
+SELECT s.id, s.ratings, CAST(s.tenths / 10.0 AS DECIMAL(2,1)) AS remark_score, s.seller_id,
+  CASE WHEN e.id IS NOT NULL THEN CAST(m.tenths / 10.0 AS DECIMAL(2,1)) END AS seller_remark_score
+FROM scored s LEFT JOIN sellers m ON m.seller_id = s.seller_id LEFT JOIN seller e ON e.id = s.seller_id"""
+
+CLICK_SAMPLES_FROM_RATINGS_SQL = f"""
+WITH counted AS (SELECT user_id, age, count(*) AS n FROM click_sample WHERE age IS NOT NULL GROUP BY user_id, age),
+ages AS (SELECT user_id, age FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, age) AS k FROM counted) c WHERE k = 1)
+SELECT b.user_id, a.age, CASE u.gender WHEN 1 THEN 'M' ELSE 'F' END AS gender, b.shop_id, CAST(s.remark_score AS DOUBLE) AS remark_score,
+  s.price_per_man, CAST(max(b.rating) > 0 AS INTEGER) AS is_click
+FROM behavior b JOIN app_user u ON u.id = b.user_id JOIN ages a ON a.user_id = b.user_id JOIN shop s ON s.id = b.shop_id
+WHERE {_VALID_RATING.replace("user_id", "b.user_id").replace("shop_id", "b.shop_id")} AND u.gender IN (1, 2)
+GROUP BY b.user_id, a.age, u.gender, b.shop_id, s.remark_score, s.price_per_man"""
+
+REFERENCE.update({
+    "default_recommendation_list": DEFAULT_RECOMMENDATION_LIST_SQL,
+    "recommendation_quality": RECOMMENDATION_QUALITY_SQL,
+    "refresh_remark_scores": REFRESH_REMARK_SCORES_SQL,
+    "click_samples_from_ratings": CLICK_SAMPLES_FROM_RATINGS_SQL,
+})
+
 REFERENCE.update({"ingest_shops": INGEST_SHOPS_SQL, "ingest_users": INGEST_USERS_SQL})

@@ -1,9 +1,12 @@
 import datetime as dt
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
 from shoplens.operators import catalog, common, maintenance
 from shoplens.plans import maintenance_jobs
+from shoplens.sources.tables import Tables
 from tests.helpers import frame
 
 T0 = dt.datetime(2026, 1, 1, 9, 0, 0)
@@ -25,14 +28,17 @@ def test_new_ids_continue_above_the_table(spark):
     assert sorted(r.id for r in maintenance.next_ids(empty, rows, ["ord"]).collect()) == [1, 2, 3]
 
 
-def test_a_deleted_top_id_is_not_given_again(spark, scratch):
-    last = maintenance_jobs.LastId(spark, f"{scratch}/last")
-    assert last.read() == 0
-    last.record(spark.createDataFrame([(5,), (40,)], "id bigint"))
-    left = spark.createDataFrame([(5,)], "id bigint")
-    last.record(left)
-    rows = spark.createDataFrame([(1,)], "ord int")
-    assert [r.id for r in maintenance.next_ids(left, rows, ["ord"], last_id=last.read()).collect()] == [41]
+def test_a_deleted_top_id_is_not_given_again(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    made = maintenance_jobs.ingest_shops(spark, base, f"{scratch}/first").agg(F.min("id"), F.max("id")).first()
+    # The next run takes the new table, from which the new shops were deleted.
+    t = Tables(spark, base)
+    for name in ("shop_submission", "seller", "category"):
+        getattr(t, name).write.parquet(f"{scratch}/next/{name}.parquet")
+    spark.read.parquet(f"{scratch}/first/shop.parquet").where(F.col("id") < made[0]).write.parquet(f"{scratch}/next/shop.parquet")
+    shutil.copytree(f"{scratch}/first/shop_last_id", f"{scratch}/next/shop_last_id")
+    again = maintenance_jobs.ingest_shops(spark, f"{scratch}/next", f"{scratch}/second").agg(F.min("id")).first()[0]
+    assert again == made[1] + 1
 
 
 def test_flag_first_handles_a_hot_key_and_null_keys(spark):

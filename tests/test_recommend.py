@@ -111,6 +111,27 @@ def test_short_vectors_are_skipped(spark, monkeypatch):
     assert top_products.top_products(users.limit(0), items, 10).count() == 0
 
 
+@pytest.mark.parametrize("count", [0, 5, 700])
+def test_most_similar_equals_all_angles(spark, monkeypatch, count):
+    import numpy as np
+
+    monkeypatch.setattr(top_products, "GROUP_SIZE", 30)
+    rng = np.random.default_rng(6)
+    vectors = (rng.standard_normal((25, 4)) * 3)[rng.integers(0, 25, count)] + rng.standard_normal((count, 4)) * 0.3
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(9999, [0.0] * 4)]
+    found = {}
+    for r in top_products.most_similar(spark.createDataFrame(rows, "item long, features array<double>"), 10).collect():
+        assert r.item != r.other and 9999 not in (r.item, r.other)
+        found.setdefault(r.item, {})[r.pos] = r.score
+    if count:
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        angles = unit @ unit.T
+        np.fill_diagonal(angles, -9)
+        want = -np.sort(-angles, axis=1)[:, : min(10, count - 1)]
+        assert np.allclose([[found[i][p] for p in range(1, want.shape[1] + 1)] for i in range(count)], want)
+    assert len(found) == count
+
+
 def test_a_new_user_gets_the_factors_of_a_trained_one(spark):
     ratings = _planted_ratings(spark, users=40, shops=60)
     config = recommend.AlsConfig(rank=2, reg=0.05, max_iter=30)
@@ -149,6 +170,32 @@ def test_tuning_chooses_the_lowest_error_on_one_split(spark):
     assert chosen.rmse == min(r.rmse for r in rows) < chosen.baseline_rmse
 
 
+def test_rating_file_with_an_empty_field_fails(spark, scratch):
+    # Made-up lines of the rating file.
+    for k, (line, fits) in enumerate([('"1","2","5"', True), ('"1","","5"', False), ('"1","2",""', False), ('"1","2"', False), ('"1","x","5"', False)]):
+        spark.createDataFrame([(line,)], "line string").write.text(f"{scratch}/{k}")
+        rows = recommend_jobs.read_rating_file(spark, f"{scratch}/{k}")
+        if fits:
+            assert tuple(rows.first()) == (1, 2, 5)
+        else:
+            with pytest.raises(Exception):
+                rows.select("user_id").collect()
+
+
+def test_candidates_of_the_default_list_keep_their_features(spark):
+    shop = frame(spark, "shop", [{"id": 7, "price_per_man": 30}, {"id": 8, "price_per_man": 300}])
+    recall = spark.createDataFrame(
+        [(1, 1, 8, "own"), (2, 1, 7, "default"), (2, 2, 8, "default"), (3, 1, 7, "default"), (3, 2, 99, "default")],
+        "user_id long, pos int, shop_id long, source string",
+    )
+    users, ages = frame(spark, "app_user", [{"id": k, "gender": 1} for k in (1, 2, 3)]), spark.createDataFrame([(1, 20)], "user_id long, age int")
+    scale = spark.createDataFrame([(0.0, 5.0)], "lo double, hi double")
+    found = recommend.candidate_features(recall, users, shop, ages, scale).collect()
+    got = sorted((r.user_id, r.shop_id, r.recall_pos, r.features[7:]) for r in found)
+    cheap, dear = [1.0, 0.0, 0.0, 0.0], [0.0, 0.0, 0.0, 1.0]
+    assert got == [(1, 8, 1, dear), (2, 7, 1, cheap), (2, 8, 2, dear), (3, 7, 1, cheap)]
+
+
 def test_click_sample_file_with_an_empty_field_fails(spark, scratch):
     # Made-up lines of the click-sample file.
     good, bad = '"1","30","M","2","4.1","50","1"', '"1","","M","2","4.1","50","1"'
