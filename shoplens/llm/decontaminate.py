@@ -32,28 +32,30 @@ def word_codes(text: Column) -> Column:
     return F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda word: F.xxhash64(word))
 
 
-def seeds(codes: Column, edge: int) -> Column:
-    """Per word of a text: ``near``, one byte for each word around it, and the ``seeds`` that begin there.
+def seeds(codes: Column) -> Column:
+    """All seeds of a text in order: those of each word, one for every mask."""
 
-    ``edge`` is the byte for places beyond the text, above 125.
-    """
-    letters = F.array_join(F.transform(codes, lambda c: F.char(F.pmod(c, F.lit(125)) + 1)), "")
-    marks = F.concat(F.repeat(F.char(F.lit(edge)), F.lit(BEFORE)), letters, F.repeat(F.char(F.lit(edge)), F.lit(AFTER))).cast("binary")
+    def at(codes: Column) -> Column:
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(codes) - 1), lambda k: F.array(*(
+            F.xxhash64(F.lit(m), *(F.get(codes, k + o) for o in mask)) for m, mask in enumerate(MASKS)
+        ))))
 
-    def at(text: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(text["codes"]) - 1), lambda k: F.struct(
-            F.substr(text["marks"], k + 1, F.lit(BEFORE + AFTER)).alias("near"),
-            F.array(*(F.xxhash64(F.lit(m), *(F.get(text["codes"], k + o) for o in mask)) for m, mask in enumerate(MASKS))).alias("seeds"),
-        ))
+    return let(codes, lambda c: F.when(F.size(c) >= LEAST_WORDS, at(c)).otherwise(F.array().cast("array<bigint>")))
 
-    none = F.array().cast("array<struct<near: binary, seeds: array<bigint>>>")
-    return let(F.struct(codes.alias("codes"), marks.alias("marks")), lambda text: F.when(F.size(text["codes"]) >= LEAST_WORDS, at(text)).otherwise(none))
+
+def marks(codes: Column, edge: int) -> Column:
+    """One byte for each word of a text, between bytes ``edge``, above 125, for the places beyond it."""
+    letters = F.array_join(F.transform(codes, lambda c: F.char(F.pmod(c, F.lit(125)) + 1)), "")
+    beyond = F.char(F.lit(edge))
+    return F.concat(F.repeat(beyond, F.lit(BEFORE)), letters, F.repeat(beyond, F.lit(AFTER))).cast("binary")
 
 
 def places(df: DataFrame, key: str, codes: Column, edge: int) -> DataFrame:
-    """(key, at, near, seed): every seed of every row of ``df``, with the word where it begins."""
-    each = df.select(key, F.posexplode(seeds(codes, edge)).alias("at", "place"))
-    return each.select(key, "at", "place.near", F.explode("place.seeds").alias("seed"))
+    """(key, at, near, seed): every seed of every row of ``df``, with the word where it begins and the marks around it."""
+    texts = df.select(key, codes.alias("codes")).select(key, marks(F.col("codes"), edge).alias("marks"), seeds(F.col("codes")).alias("seeds"))
+    each = texts.select(key, "marks", F.posexplode("seeds").alias("at", "seed")).withColumn("at", F.expr(f"cast(at div {len(MASKS)} as int)"))
+    # Spark cuts the marks out only for the seeds that a join finds.
+    return each.select(key, "at", F.substr("marks", F.col("at") + 1, F.lit(BEFORE + AFTER)).alias("near"), "seed")
 
 
 def least_equal(words: Column) -> Column:
