@@ -34,7 +34,7 @@ NO_PAIR = np.iinfo(np.int32).max
 # Longest pre-token, in bytes, that shares an array with others.
 SHARED_BYTES = 64
 # Merged pre-tokens remembered by one Python worker; beyond it the memory starts anew.
-MEMO_SIZE = 400_000
+MEMO_SIZE = 250_000
 
 
 def byte_letters() -> dict[str, int]:

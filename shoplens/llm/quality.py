@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.common import checkpointed
+from shoplens.session import work_dir
+from shoplens.sources.versioned import write_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\f\r"
@@ -29,6 +31,7 @@ VECTOR: dict[str, tuple[Callable[[], Column], float]] = {
     "repeats": (lambda: F.col("n_repeat_words") / F.col("n_words"), 0.1),
 }
 CORE = 0.75
+# Later steps move an estimate by less than what decides about a text.
 STEPS = 3
 # Share of texts from a normal distribution that would be rejected.
 REJECTED = 1e-6
@@ -162,14 +165,21 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     never raises the determinant.
     """
     keys, names = ["lang_key", "source_key"], list(VECTOR)
+    folder = work_dir(vectors.sparkSession, "text_estimates")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        # One row per group. A stored table has a known size, so Spark sends a small one to every
+        # task, and the rows of a large group stay where they are.
+        return write_table(df, f"{folder}/{name}")
+
     quarters = vectors.groupBy(keys).agg(*(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q_{n}") for n in names))
-    centred = vectors.join(quarters, keys).withColumn("d2", sum(
+    centred = vectors.join(stored(quarters, "quarters"), keys).withColumn("d2", sum(
         ((F.col(n) - F.col(f"q_{n}")[1]) / F.greatest((F.col(f"q_{n}")[2] - F.col(f"q_{n}")[0]) / 1.349, F.lit(floor))) ** 2
         for n, (_, floor) in VECTOR.items()
     )).select(*keys, *names, "d2")
     for step in range(STEPS + 1):
-        reach = centred.groupBy(keys).agg(F.percentile_approx("d2", CORE, 1000).alias("reach"))
-        found = checkpointed(estimate(centred.join(reach, keys).where("d2 <= reach")))
+        reach = stored(centred.groupBy(keys).agg(F.percentile_approx("d2", CORE, 1000).alias("reach")), f"reach{step}")
+        found = stored(estimate(centred.join(reach, keys).where("d2 <= reach")), f"found{step}")
         if step < STEPS:
             centred = squared_distance(vectors.join(found, keys)).select(*keys, *names, "d2")
     return found
