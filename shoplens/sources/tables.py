@@ -69,6 +69,9 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]
 
+# Bytes that a stream takes from a log at once. Small files are read together, so a log in many files needs no more batches.
+STREAM_BATCH = 128 << 20
+
 
 def stream_path(spark: SparkSession, base: str, name: str) -> str:
     """A path the file stream source accepts for table ``name``.

@@ -20,7 +20,7 @@ from shoplens import schemas
 from shoplens.operators import changes
 from shoplens.operators.common import checkpointed
 from shoplens.operators.search_index import SearchIndex
-from shoplens.sources.tables import Tables
+from shoplens.sources.tables import STREAM_BATCH, Tables
 from shoplens.sources.versioned import VersionedTable, touched_buckets
 
 
@@ -66,7 +66,7 @@ def start_document_sync(
     again with the same ``target`` resumes after the last committed batch.
     """
     docs = VersionedTable(spark, f"{target}/documents", schemas.SEARCH_DOCUMENT)
-    stream = spark.readStream.schema(schemas.CHANGE_ENTRY).option("maxFilesPerTrigger", 1).parquet(change_path)
+    stream = spark.readStream.schema(schemas.CHANGE_ENTRY).option("maxBytesPerTrigger", STREAM_BATCH).parquet(change_path)
     writer = stream.writeStream.foreachBatch(sync_batch(docs, base, f"{target}/quarantine", index)).option(
         "checkpointLocation", f"{target}/checkpoint"
     )

@@ -36,6 +36,15 @@ def test_sync_survives_a_restart_and_replay_changes_nothing(spark, data_root, sc
     assert _sync(spark, base, growing, target) == whole
 
 
+def test_small_log_files_are_taken_together(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, base)
+    t.change_entry.repartition(5).write.parquet(f"{scratch}/changes")
+    query, docs = document_sync.start_document_sync(spark, f"{scratch}/changes", base, f"{scratch}/sync")
+    query.awaitTermination()
+    assert docs.last_batch() == 0 and docs.read().count() == change_jobs.affected_documents(spark, base).count()
+
+
 def test_requests_are_answered_after_a_batch_without_rejects(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     asked = Tables(spark, base).search_request.dropDuplicates(["request_id"])
