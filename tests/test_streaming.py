@@ -45,6 +45,14 @@ def test_small_log_files_are_taken_together(spark, data_root, scratch):
     assert docs.last_batch() == 0 and docs.read().count() == change_jobs.affected_documents(spark, base).count()
 
 
+def test_small_request_files_are_taken_together(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, base)
+    t.search_request.limit(20).repartition(5).write.parquet(f"{scratch}/requests")
+    request_stream.start_request_stream(spark, f"{scratch}/requests", base, f"{scratch}/out").awaitTermination()
+    assert [r.batch for r in spark.read.parquet(f"{scratch}/out/answers").select("batch").distinct().collect()] == [0]
+
+
 def test_requests_are_answered_after_a_batch_without_rejects(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     asked = Tables(spark, base).search_request.dropDuplicates(["request_id"])
