@@ -73,3 +73,12 @@ def test_radius_search_crosses_the_poles_and_the_date_line(spark):
     # One shop lies across the date line, about 111 m away; the widest radius holds all shops.
     assert {r.shop_id for r in got if r.request_id == 3} == {0, 1}
     assert sorted(r["rank"] for r in got if r.request_id == 6) == list(range(1, len(places) + 1))
+
+
+def test_radius_search_does_not_collect_requests_in_the_driver(spark):
+    # Small tables whose requests become many rows before they meet the shops.
+    shops = frame(spark, "shop", [{"id": 1, "latitude": Decimal("1.0"), "longitude": Decimal("1.0")}])
+    requests = frame(spark, "nearby_request", [{"request_id": 1, "latitude": Decimal("1.0"), "longitude": Decimal("1.0"), "radius_m": 9_000_000}])
+    found = legacy_search.pairs_within_radius(requests, shops)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 1
