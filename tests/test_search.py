@@ -1,7 +1,9 @@
 import math
 from collections import Counter
 
-from shoplens.operators import analysis, relevance, search
+from pyspark.sql import functions as F
+
+from shoplens.operators import analysis, common, relevance, search
 from tests.helpers import frame
 
 # A made-up catalogue: three shops near (31.23, 121.47), one of a disabled seller.
@@ -204,3 +206,25 @@ def test_a_popular_keyword_is_not_joined_to_all_its_matches(spark, monkeypatch):
         few = search.eligible_matches(found, config, best=10)
         assert sorted(map(tuple, search.top_hits(few).collect())) == sorted(map(tuple, search.top_hits(every).collect()))
     assert few.count() < every.count() / 3
+
+
+def test_recalled_pairs_are_made_in_many_tasks_and_not_grouped(spark, monkeypatch):
+    # Made-up keywords: 'a' matches shops inside and outside its category, 'b' signals two categories, 'c' none.
+    monkeypatch.setattr(common, "PAIRS_PER_PART", 50)
+    shops = {k: k % 4 for k in range(80)}
+    named, signalled = {("a", k): k / 7 + 1 for k in range(0, 80, 3)} | {("c", 5): 2.0}, {("a", 1), ("b", 2), ("b", 3)}
+    requests = {k: "abc"[k % 3] for k in range(30)}
+    found = relevance.intent_recall_expansion(
+        spark.createDataFrame(list(requests.items()), "request_id bigint, keyword string"),
+        spark.createDataFrame([(*k, v) for k, v in named.items()], "keyword string, shop_id bigint, bm25 double"),
+        spark.createDataFrame(sorted(signalled), "keyword string, category_id int"),
+        frame(spark, "shop", [{"id": k, "category_id": c} for k, c in shops.items()]), salts=3,
+    )
+    assert "hashpartitioning(request_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.select(F.spark_partition_id()).distinct().count() > 8
+    want = [
+        (request, shop, named.get((word, shop), 0.0), (word, shop) in named, (word, category) in signalled)
+        for request, word in requests.items() for shop, category in shops.items()
+        if (word, shop) in named or (word, category) in signalled
+    ]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
