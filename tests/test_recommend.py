@@ -42,6 +42,13 @@ def test_als_beats_the_mean_on_planted_structure_and_reloads(spark, scratch):
     assert a == b
 
 
+def test_training_drops_the_shuffle_files_of_earlier_iterations(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(recommend.ALS, "fit", lambda als, rows: used.append((als.getCheckpointInterval(), als.getMaxIter())))
+    recommend.fit_als((None, None, None, None))
+    assert used[0][0] < used[0][1] / 2
+
+
 def test_recall_lists_are_ranked_and_unknown_users_get_none(spark):
     model, _, _ = recommend.train_als(_planted_ratings(spark, users=20, shops=30), recommend.AlsConfig(rank=2))
     users = spark.createDataFrame([(1,), (2,), (12345,)], "user_id bigint")
