@@ -42,6 +42,25 @@ def test_als_beats_the_mean_on_planted_structure_and_reloads(spark, scratch):
     assert a == b
 
 
+def test_ratings_are_shuffled_twice_to_be_predicted(spark):
+    ratings = spark.createDataFrame([(u, s, (u * s) % 5 + 1) for u in range(12) for s in range(9)], "user_id int, shop_id int, rating int")
+    model = recommend.fit_als(recommend.prepare_als(ratings), recommend.AlsConfig(rank=3, max_iter=3))
+    numbered = ratings.join(model.users, "user_id").join(model.shops, "shop_id")
+    mean = model.centre.first()["mean"]
+    want = {(r.user_id, r.shop_id): r.prediction + mean for r in model.als.transform(numbered).collect()}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = model.transform(ratings)
+        plan = found._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        got = {(r.user_id, r.shop_id): r.prediction for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == pytest.approx(want, abs=1e-5)
+    shuffles = [node for node in plan.split("\n\n") if ") Exchange" in node and "rating#" in node]
+    assert len(shuffles) == 2
+
+
 def test_training_drops_the_shuffle_files_of_earlier_iterations(spark, monkeypatch):
     used = []
     monkeypatch.setattr(recommend.ALS, "fit", lambda als, rows: used.append((als.getCheckpointInterval(), als.getMaxIter())))
