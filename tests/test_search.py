@@ -228,3 +228,18 @@ def test_recalled_pairs_are_made_in_many_tasks_and_not_grouped(spark, monkeypatc
         if (word, shop) in named or (word, category) in signalled
     ]
     assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_a_name_search_ranks_shops_once_per_keyword(spark):
+    shop, _, _, lex = _tables(spark)
+    docs = analysis.field_documents(shop, lex).where("field = 'name'")
+    postings = docs.select("field", "shop_id", "dl", F.explode("terms").alias("t")).select("field", "shop_id", "t.term", "t.tf", "dl")
+    reqs = _requests(spark, [{"request_id": i, "keyword": ["面馆", "老面馆", "茶"][i % 3]} for i in range(9)]).select(*relevance.REQUEST_COLUMNS)
+    stats = analysis.term_statistics(docs)
+    found = relevance.first_by_name(reqs, postings, stats, lex, k=2)
+    assert "windowspecdefinition(keyword" in found._jdf.queryExecution().optimizedPlan().toString()
+    want = {}
+    for m in relevance.name_match_bm25(reqs, postings, stats, lex).collect():
+        want.setdefault(m.request_id, []).append((-round(m.bm25, 9), m.shop_id))
+    want = sorted((r, i, shop) for r, all_of in want.items() for i, (_, shop) in enumerate(sorted(all_of)[:2], start=1))
+    assert sorted((r.request_id, r.rank, r.shop_id) for r in found.collect()) == want
