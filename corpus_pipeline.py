@@ -85,11 +85,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Id, token ids and their number for each document, and whether decoding gives its text back."""
     encoded = bpe_encode(docs.select("doc_id", "text"))
-    return bpe_decode(encoded).select(
+    # A digest stands for each text while ids are decoded, so that tasks do not hold the texts twice.
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("_digest")
+    return bpe_decode(encoded.select("doc_id", "token_ids", digest)).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"),
+        (F.sha2("decoded", 256) == F.col("_digest")).alias("exact"),
     )
 
 

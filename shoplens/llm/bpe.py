@@ -35,6 +35,8 @@ NO_PAIR = np.iinfo(np.int32).max
 SHARED_BYTES = 64
 # Merged pre-tokens remembered by one Python worker; beyond it the memory starts anew.
 MEMO_SIZE = 250_000
+# Text encoded at once: its pre-tokens and their numbers take about thirty times this.
+ENCODED_BYTES = 1 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -266,7 +268,7 @@ def bpe_encode(df: DataFrame, path: str | None = None, text: str = "text") -> Da
         ids, offsets = load_encoder(file).encode([t or "" for t in column.to_pylist()])
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))]
 
-    return add_columns(df, text, T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType()))]), compute)
+    return add_columns(df, text, T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType()))]), compute, ENCODED_BYTES)
 
 
 def bpe_decode(df: DataFrame, path: str | None = None, ids: str = "token_ids") -> DataFrame:

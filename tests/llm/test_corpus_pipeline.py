@@ -73,3 +73,12 @@ def test_the_whole_pipeline_on_planted_documents(spark, scratch):
     assert set(out) <= kept & told and len(set(out) & {0, 1000, 1001}) == 1 and 1002 not in out
     assert kept & told - set(out) <= {0, 1000, 1001, 1002}
     assert all(r.exact and r.n_tokens == len(r.token_ids) > 0 for r in out.values())
+
+
+def test_texts_are_not_held_while_their_ids_are_decoded(spark, scratch, monkeypatch):
+    decode, given = corpus_pipeline.bpe_decode, []
+    monkeypatch.setattr(corpus_pipeline, "bpe_decode", lambda df: given.extend(df.columns) or decode(df))
+    docs = spark.createDataFrame([(1, "Plain words, слова"), (2, ""), (3, None)], "doc_id long, text string")
+    out = corpus_pipeline.encode_documents(spark, docs, scratch).orderBy("doc_id").collect()
+    assert "text" not in given
+    assert [(row.exact, row.n_tokens > 0) for row in out] == [(True, True), (True, False), (True, False)]
