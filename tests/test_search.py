@@ -243,3 +243,38 @@ def test_a_name_search_ranks_shops_once_per_keyword(spark):
         want.setdefault(m.request_id, []).append((-round(m.bm25, 9), m.shop_id))
     want = sorted((r, i, shop) for r, all_of in want.items() for i, (_, shop) in enumerate(sorted(all_of)[:2], start=1))
     assert sorted((r.request_id, r.rank, r.shop_id) for r in found.collect()) == want
+
+
+def test_keywords_are_not_paired_with_every_shop_they_find(spark):
+    # A made-up catalogue whose names share a few words, and many keywords made of the same words.
+    import random
+    from decimal import Decimal
+
+    from shoplens.operators import search_reports
+
+    rng = random.Random(7)
+    _, seller, category, lex = _tables(spark)
+    words = ["bar", "tea", "sun", "便宜", "面馆"]
+    place = {"latitude": Decimal(31), "longitude": Decimal(121)}
+    shops = frame(spark, "shop", [{
+        "id": i, "name": " ".join(rng.choices(words, k=2)), "category_id": rng.choice([1, 2]), "seller_id": 10, "remark_score": Decimal(rng.randrange(5)),
+        "price_per_man": i, "tags": rng.choice(["", "wifi", "wifi quiet"]), **place,
+    } for i in range(200)])
+    filters = [{}, {"tags": "wifi"}, {"category_id": 2}, {"category_id": 1, "tags": "quiet"}, {"tags": ""}]
+    reqs = [{"request_id": i, "keyword": " ".join([*rng.choices(words, k=1 + i % 3), f"no{i}"]), **filters[i % 5], **place} for i in range(90)]
+    found = search.recall(frame(spark, "search_request", reqs), shops, category, seller, lex)
+    every = search.eligible_matches(found)
+    pairs = found.words.join(found.matched, "word").groupBy("keyword", "shop_id").agg(F.sum("weight").alias("n"))
+    assert pairs.where("n <> 1").isEmpty()
+    assert found.matched.count() < pairs.count() / 2
+    assert sorted(map(tuple, search.search_hits(found).collect())) == sorted(map(tuple, search.top_hits(every).collect()))
+
+    held = {r.id: r.tags.split() for r in shops.collect()}
+    sizes, tags = Counter(), {}
+    for hit in every.collect():
+        sizes[hit.request_id] += 1
+        tags.setdefault(hit.request_id, Counter()).update(held[hit.shop_id])
+    assert {r.request_id: r.n for r in search_reports.eligible_counts(found).collect()} == sizes
+    assert {(r.request_id, r.tag): r.num for r in search.request_facets(found).collect()} == {
+        (request, tag): n for request, counts in tags.items() for tag, n in counts.items()
+    }
